@@ -44,7 +44,10 @@ def used_lines(lines: DataFrame, keep: Sequence[str] = ("line_no",),
     ``event_time="arrival"`` stamps each line with its ``arrival_ms``;
     ``"received"`` uses the column ``received_at`` (processing time).
     """
-    decoded = decode_lines(lines, keep=tuple(keep))
+    keep = tuple(keep)
+    if event_time == "received" and "received_at" not in keep:
+        keep = (*keep, "received_at")
+    decoded = decode_lines(lines, keep=keep)
     used = decoded.where(F.col("sensor").isin(*SENSORS) & has_all_axes())
     if event_time == "arrival":
         ts = F.timestamp_millis(F.col("arrival_ms"))

@@ -73,18 +73,6 @@ def write_slide_texts(batch: DataFrame, prefix: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("window_end_ms").text(prefix))
 
 
-def _send_partition(rows: Iterable, host: str, port: int, connect: Callable) -> None:
-    conn = None
-    try:
-        for row in rows:
-            if conn is None:
-                conn = connect((host, port))
-            conn.sendall((row["line"] + "\n").encode("utf-8"))
-    finally:
-        if conn is not None:
-            conn.close()
-
-
 def send_lines(batch: DataFrame, host: str, port: int,
                connect: Callable | None = None) -> None:
     """Send each prediction line to ``host:port``, one connection per non-empty partition.
@@ -93,5 +81,17 @@ def send_lines(batch: DataFrame, host: str, port: int,
     can be replaced, for example to deliver into a test double.
     """
     connect = connect or socket.create_connection
-    lines = batch.select("line")
-    lines.foreachPartition(lambda rows: _send_partition(rows, host, port, connect))
+
+    # Defined here so that it ships to the executors by value.
+    def send_partition(rows: Iterable) -> None:
+        conn = None
+        try:
+            for row in rows:
+                if conn is None:
+                    conn = connect((host, port))
+                conn.sendall((row["line"] + "\n").encode("utf-8"))
+        finally:
+            if conn is not None:
+                conn.close()
+
+    batch.select("line").foreachPartition(send_partition)
