@@ -53,45 +53,69 @@ def _finite(d: Column) -> Column:
     return d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
 
 
-def decode_fields(value: str | Column = "value", expected: int = FIELD_COUNT) -> tuple[Column, dict]:
-    """Column expressions for the reason and the typed fields of a raw line.
-
-    Returns ``(reason, columns)`` where ``reason`` is NULL for a valid line and
-    ``columns`` maps each decoded column name to its expression.
+def line_pattern(expected: int = FIELD_COUNT) -> str:
+    """One regular expression for the number syntax of a whole line of ``expected`` fields."""
+    integer = INTEGER_PATTERN.strip("^$")
+    decimal = DECIMAL_PATTERN.strip("^$")
+    text = "[^,]*"
+    parts = [integer] * 3 + [decimal] * 3 + [text] * (expected - 6)
+    return "^" + ",".join(parts) + "$"
+
+
+def _judge(line: Column, expected: int) -> tuple[Column, dict]:
+    """Reason and typed fields of a line without its carriage return.
+
+    The reason is decided by cheap whole-line tests first -- the first field,
+    the number of commas, one regular expression for the number syntax -- so
+    that Catalyst can push the validity filter down to the scan without
+    splitting each line many times. Only lines that pass are split and cast,
+    which also rejects integers beyond a bigint and decimals beyond a double.
     """
-    line = strip_carriage_return(value)
-    fields = F.split(line, ",", -1)
     names = LINE_COLUMNS[:expected]
+    fields = F.split(line, ",", -1)
     raw = {name: _field(fields, i) for i, name in enumerate(names)}
     typed: dict[str, Column] = {}
-    numbers_ok = F.lit(True)
     for name in _INT_FIELDS:
-        v = raw[name].try_cast("bigint")
-        typed[name] = v
-        numbers_ok = numbers_ok & raw[name].rlike(INTEGER_PATTERN) & v.isNotNull()
+        typed[name] = raw[name].try_cast("bigint")
     for name in _DEC_FIELDS:
-        v = raw[name].try_cast("double")
-        typed[name] = v
-        numbers_ok = numbers_ok & raw[name].rlike(DECIMAL_PATTERN) & _finite(v)
+        typed[name] = raw[name].try_cast("double")
     for name in names:
         if name not in typed:
             typed[name] = raw[name]
+    # Two small array tests rather than six inlined casts keep the generated
+    # filter code compact once Catalyst pushes it down to the scan.
+    fits = F.forall(F.slice(fields, 1, len(_INT_FIELDS)),
+                    lambda v: v.try_cast("bigint").isNotNull()) & F.forall(
+        F.slice(fields, len(_INT_FIELDS) + 1, len(_DEC_FIELDS)),
+        lambda v: _finite(v.try_cast("double")))
+    commas = F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))
     reason = (
-        F.when(_field(fields, 0) == F.lit(HEADER_FIRST_FIELD), F.lit("header"))
-        .when(F.size(fields) != F.lit(expected), F.lit("field_count"))
-        .when(~F.coalesce(numbers_ok, F.lit(False)), F.lit("bad_number"))
+        F.when(F.substring_index(line, ",", 1) == F.lit(HEADER_FIRST_FIELD), F.lit("header"))
+        .when(commas != F.lit(expected - 1), F.lit("field_count"))
+        .when(~line.rlike(line_pattern(expected)), F.lit("bad_number"))
+        .when(~F.coalesce(fits, F.lit(False)), F.lit("bad_number"))
     )
     return reason, typed
 
 
+def decode_fields(value: str | Column = "value", expected: int = FIELD_COUNT) -> tuple[Column, dict]:
+    """Column expressions for the reason and the typed fields of a raw line.
+
+    Returns ``(reason, columns)`` where ``reason`` is NULL for a valid line and
+    ``columns`` maps each decoded column name to its expression.
+    """
+    return _judge(strip_carriage_return(value), expected)
+
+
 def judge_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_no",),
                 expected: int = FIELD_COUNT) -> DataFrame:
     """Every line with its decoded fields and ``reason`` (NULL when valid)."""
-    reason, typed = decode_fields(value, expected)
+    stripped = lines.select(*keep, F.col(value).alias("value"),
+                            strip_carriage_return(value).alias("_line"))
+    reason, typed = _judge(F.col("_line"), expected)
     names = LINE_COLUMNS[:expected]
-    return lines.select(
-        *keep, F.col(value).alias("value"), reason.alias("reason"),
-        *[typed[n].alias(n) for n in names],
+    return stripped.select(
+        *keep, "value", reason.alias("reason"), *[typed[n].alias(n) for n in names],
     )
 
 

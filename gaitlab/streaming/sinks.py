@@ -50,17 +50,21 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
 
 
 def print_preview(batch: DataFrame, batch_id: int, rows: int = 10) -> None:
-    """Print the first ``rows`` predictions of each slide of a micro-batch."""
+    """Print the first ``rows`` prediction lines (by subject) of each slide of a micro-batch.
+
+    Only those rows -- at most ``rows`` per slide -- reach the driver, in one collect.
+    """
     from pyspark.sql import Window
 
-    first = batch.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("window_end_ms").orderBy("subject"))
-    ).where(F.col("_rank") <= rows).drop("_rank")
-    for slide in first.select("window_end_ms").distinct().orderBy("window_end_ms").collect():
-        end = slide["window_end_ms"]
-        print(f"-------- slide ending {end} (batch {batch_id}) --------")
-        for r in first.where(F.col("window_end_ms") == end).orderBy("subject").collect():
-            print(r["line"])
+    rank = F.row_number().over(Window.partitionBy("window_end_ms").orderBy("subject"))
+    first = (batch.select("window_end_ms", "subject", "line").withColumn("_rank", rank)
+             .where(F.col("_rank") <= rows).orderBy("window_end_ms", "_rank").collect())
+    current = None
+    for r in first:
+        if r["window_end_ms"] != current:
+            current = r["window_end_ms"]
+            print(f"-------- slide ending {current} (batch {batch_id}) --------")
+        print(r["line"])
 
 
 def write_slide_texts(batch: DataFrame, prefix: str) -> None:
