@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaitlab.functions.moments import feature_names
+from gaitlab.functions.scalars import bucket_start, has_all_axes
 from gaitlab.operators import readings as R
 from gaitlab.operators import windows as W
 from gaitlab.schema import WINDOW_KEYS
@@ -134,16 +135,29 @@ def degenerate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per activity: labelled readings in each table and fused windows."""
-    tagged = R.drop_unlabelled(_tagged(spark, data_dir))
-    readings = tagged.groupBy("gt").agg(
-        F.count(F.when(F.col("sensor") == "ACC", 1)).alias("acc_readings"),
-        F.count(F.when(F.col("sensor") == "GYR", 1)).alias("gyr_readings"),
+    """Per activity: labelled readings in each table and fused windows.
+
+    One scan of each table: the first aggregate counts every labelled row and
+    the complete ones per sensor and window; the second joins the sensors of a
+    window by regrouping on the window key; the last sums per activity. Each
+    level is smaller than the one before, and the first runs map-side.
+    """
+    tagged = R.drop_unlabelled(_tagged(spark, data_dir)).withColumn(
+        "window_start_ms", bucket_start("arrival_ms"))
+    complete = has_all_axes()
+    per_sensor = tagged.groupBy("sensor", *WINDOW_KEYS).agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(F.when(complete, 1)).alias("_usable"))
+    is_acc, is_gyr = F.col("sensor") == "ACC", F.col("sensor") == "GYR"
+    per_window = per_sensor.groupBy(*WINDOW_KEYS).agg(
+        F.sum(F.when(is_acc, F.col("_rows")).otherwise(0)).alias("_acc"),
+        F.sum(F.when(is_gyr, F.col("_rows")).otherwise(0)).alias("_gyr"),
+        (F.max(is_acc & (F.col("_usable") > 0)) & F.max(is_gyr & (F.col("_usable") > 0))).alias("_fused"),
+    )
+    return per_window.groupBy("gt").agg(
+        F.sum("_acc").cast("bigint").alias("acc_readings"),
+        F.sum("_gyr").cast("bigint").alias("gyr_readings"),
+        F.count(F.when(F.col("_fused"), 1)).alias("windows"),
     )
-    windows = fused_full(spark, data_dir).groupBy("gt").agg(F.count(F.lit(1)).alias("windows"))
-    return readings.join(windows, "gt", "left").select(
-        "gt", "acc_readings", "gyr_readings",
-        F.coalesce(F.col("windows"), F.lit(0)).cast("bigint").alias("windows"))
 
 
 def user_activity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,16 +190,15 @@ def device_sample_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phone's sampling rate per sensor: readings / (10 s x active buckets).
 
     All rows count, labelled or not. The model is the phone's most frequent
-    model, ties to the smallest name.
+    model, ties to the smallest name. One scan; the distinct buckets are
+    counted after a partial aggregation on (sensor, device, bucket).
     """
     tagged = R.with_bucket(_tagged(spark, data_dir))
-    per_bucket = tagged.groupBy("sensor", "device", "bucket", "model").agg(
-        F.count(F.lit(1)).alias("_n"))
-    totals = per_bucket.groupBy("sensor", "device").agg(
-        F.sum("_n").alias("readings"), F.countDistinct("bucket").alias("buckets"))
-    models = per_bucket.groupBy("sensor", "device", "model").agg(F.sum("_n").alias("_m")).groupBy(
-        "sensor", "device").agg(
-        F.min(F.struct((-F.col("_m")).alias("neg"), F.col("model").alias("model")))["model"].alias("model"))
-    return totals.join(models, ["sensor", "device"]).select(
+    totals = tagged.groupBy("sensor", "device").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.countDistinct("bucket").alias("buckets"),
+        F.mode("model", deterministic=True).alias("model"),
+    )
+    return totals.select(
         "sensor", "device", "model", "readings", "buckets",
         (F.col("readings") / (F.lit(10.0) * F.col("buckets"))).alias("rate_hz"))
