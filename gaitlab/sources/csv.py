@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaitlab.schema import CSV_HEADER, READING_COLUMNS, READING_SCHEMA, SENSOR_HEADER
-from gaitlab.sources.feed import judge_lines
+from gaitlab.sources.feed import check_lines
 
 
 def _header_schema(with_sensor: bool) -> T.StructType:
@@ -70,12 +70,12 @@ def read_sensor_lines(spark: SparkSession, path: str, on_malformed: str = "fail"
     if on_malformed not in ("fail", "drop"):
         raise ValueError(f"on_malformed must be 'fail' or 'drop', not {on_malformed!r}")
     lines = spark.read.text(path)
-    judged = judge_lines(lines, keep=(), expected=len(READING_COLUMNS))
+    checked = check_lines(lines, keep=(), expected=len(READING_COLUMNS))
     if on_malformed == "drop":
-        return judged.where(F.col("reason").isNull()).select(*READING_COLUMNS)
-    judged = judged.where(F.col("reason").isNull() | (F.col("reason") != F.lit("header")))
+        return checked.where(F.col("reason").isNull()).select(*READING_COLUMNS)
+    checked = checked.where(F.col("reason").isNull() | (F.col("reason") != F.lit("header")))
     guard = F.raise_error(F.concat(F.lit("malformed line ("), F.col("reason"), F.lit("): "), F.col("value")))
-    return judged.select(*[
+    return checked.select(*[
         F.when(F.col("reason").isNotNull(), guard.cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name)
         for f in READING_SCHEMA.fields
     ])

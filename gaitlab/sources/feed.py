@@ -9,7 +9,7 @@ malformed. Every decision here is a built-in column expression, so the same
 function decodes a static table and a streaming DataFrame, stays inside code
 generation and never leaves the JVM.
 
-Each line is judged in this order:
+Each line is checked in this order:
 
 ``header``       its first field is ``Index``;
 ``field_count``  it does not split into exactly 11 fields;
@@ -62,7 +62,7 @@ def line_pattern(expected: int = FIELD_COUNT) -> str:
     return "^" + ",".join(parts) + "$"
 
 
-def _judge(line: Column, expected: int) -> tuple[Column, dict]:
+def _check(line: Column, expected: int) -> tuple[Column, dict]:
     """Reason and typed fields of a line without its carriage return.
 
     The reason is decided by cheap whole-line tests first -- the first field,
@@ -104,15 +104,15 @@ def decode_fields(value: str | Column = "value", expected: int = FIELD_COUNT) ->
     Returns ``(reason, columns)`` where ``reason`` is NULL for a valid line and
     ``columns`` maps each decoded column name to its expression.
     """
-    return _judge(strip_carriage_return(value), expected)
+    return _check(strip_carriage_return(value), expected)
 
 
-def judge_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_no",),
+def check_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_no",),
                 expected: int = FIELD_COUNT) -> DataFrame:
     """Every line with its decoded fields and ``reason`` (NULL when valid)."""
     stripped = lines.select(*keep, F.col(value).alias("value"),
                             strip_carriage_return(value).alias("_line"))
-    reason, typed = _judge(F.col("_line"), expected)
+    reason, typed = _check(F.col("_line"), expected)
     names = LINE_COLUMNS[:expected]
     return stripped.select(
         *keep, "value", reason.alias("reason"), *[typed[n].alias(n) for n in names],
@@ -123,15 +123,15 @@ def decode_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] =
                  expected: int = FIELD_COUNT) -> DataFrame:
     """Valid lines decoded into typed columns (the kept columns first)."""
     names = LINE_COLUMNS[:expected]
-    judged = judge_lines(lines, value, keep, expected)
-    return judged.where(F.col("reason").isNull()).select(*keep, *names)
+    checked = check_lines(lines, value, keep, expected)
+    return checked.where(F.col("reason").isNull()).select(*keep, *names)
 
 
 def rejected_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_no",),
                    expected: int = FIELD_COUNT) -> DataFrame:
     """The quarantine: lines that cannot be decoded, with the original text and the reason."""
-    judged = judge_lines(lines, value, keep, expected)
-    return judged.where(F.col("reason").isNotNull()).select(*keep, "value", "reason")
+    checked = check_lines(lines, value, keep, expected)
+    return checked.where(F.col("reason").isNotNull()).select(*keep, "value", "reason")
 
 
 def drop_header_rows(lines: DataFrame, value: str = "value") -> DataFrame:

@@ -32,17 +32,17 @@ def test_reasons_in_order(spark):
         GOOD.replace(",stand,", ",null,"),           # unlabelled, still valid
         GOOD.replace(",ACC", ",MAG"),                # other sensor, still decodes
     ]
-    judged = {r["line_no"]: r for r in FD.judge_lines(_lines(spark, values)).collect()}
-    reasons = [judged[i]["reason"] for i in range(len(values))]
+    checked = {r["line_no"]: r for r in FD.check_lines(_lines(spark, values)).collect()}
+    reasons = [checked[i]["reason"] for i in range(len(values))]
     assert reasons == [
         None, None, "header", "header", "field_count", "field_count", "bad_number",
         "bad_number", "bad_number", None, "bad_number", "bad_number", "bad_number",
         "field_count", "field_count", None, None,
     ]
-    assert judged[1]["sensor"] == "ACC"
-    assert judged[0]["creation_ns"] == 1424696631913248572
-    assert judged[9]["x"] == -8.437394e-05
-    assert judged[15]["gt"] == "null"
+    assert checked[1]["sensor"] == "ACC"
+    assert checked[0]["creation_ns"] == 1424696631913248572
+    assert checked[9]["x"] == -8.437394e-05
+    assert checked[15]["gt"] == "null"
 
 
 def test_decode_and_quarantine_partition_the_lines(spark):
