@@ -178,3 +178,38 @@ def test_classifier_stream_scores_final_windows(spark, sf001, scratch):
     assert all(r["window_end_ms"] - r["window_start_ms"] == 10000 for r in pred)
     written = [line for p in glob.glob(f"{texts}/*/part-*") for line in open(p).read().splitlines()]
     assert len(written) == len(pred)
+
+
+def test_socket_source_is_lazy(spark):
+    from gaitlab.sources.live import socket_lines
+
+    lines = socket_lines(spark, "localhost", 9)  # nothing listens; no connection is made here
+    assert lines.isStreaming
+    assert lines.columns == ["value", "received_at"]
+    assert LV.used_lines(lines, keep=()).isStreaming
+
+
+def test_merged_feed_streams_into_live_windows(spark, scratch):
+    from gaitlab.operators import readings as R
+    from gaitlab.sources import csv as C
+    from gaitlab.sources.live import text_lines
+    from tests.helpers import readings
+
+    acc = readings(spark, [(1_000_000 + i * 100, float(i), 1.0, 2.0, "a", "s3_1", "walk") for i in range(300)])
+    gyr = readings(spark, [(1_000_030 + i * 100, 0.5, float(i % 4), 1.0, "a", "s3_1", "walk") for i in range(300)])
+    names = spark.createDataFrame([("a", "Ana")], "user_id string, display_name string")
+    acc, gyr = (t.withColumn("creation_ns", F.col("arrival_ms") * 1_000_000) for t in (acc, gyr))
+    named = R.alias_users(R.union_sensors(acc, gyr), names)
+    ordered = R.number_rows(named, R.ARRIVAL_ORDER).sortWithinPartitions("position")
+    feed = os.path.join(scratch, "feed")
+    C.write_sensor_csv(ordered.drop("user_id").withColumnRenamed("display_name", "user_id"), feed,
+                       with_sensor=True)
+    out = os.path.join(scratch, "out")
+    counts = LV.window_counts(LV.used_lines(text_lines(spark, feed), keep=()))
+    SK.run_append(counts, out, os.path.join(scratch, "ck")).awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert rows and {r["user_id"] for r in rows} == {"Ana"}
+    assert {r["sensor"] for r in rows} == {"ACC", "GYR"}
+    # 30 s of lines at 10 Hz: the window [1000 s, 1010 s) is final and full.
+    full = [r["n"] for r in rows if r["window_start_ms"] == 1_000_000]
+    assert sorted(full) == [100, 100]
