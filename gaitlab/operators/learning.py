@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from gaitlab.functions.moments import get_profile
 from gaitlab.schema import AXES, WINDOW_MS
+from gaitlab.session import path_exists
 
 CLASSIFIERS = ("dt", "mlp")
 SEED = 1234
@@ -78,12 +79,8 @@ def load_or_fit_vocabulary(spark: SparkSession, vocab_path: str, examples: DataF
 
     Returns the labels and whether they were newly fitted.
     """
-    try:
-        saved = spark.read.parquet(vocab_path)
-        return vocabulary_from_table(saved), False
-    except Exception as err:  # a missing path is the only expected failure
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    if path_exists(spark, vocab_path):
+        return vocabulary_from_table(spark.read.parquet(vocab_path)), False
     labels = fit_vocabulary(examples, label_col)
     vocabulary_frame(spark, labels).coalesce(1).write.mode("errorifexists").parquet(vocab_path)
     return labels, True

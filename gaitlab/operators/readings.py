@@ -3,11 +3,12 @@ user aliases and global ordering by arrival time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaitlab.functions.scalars import bucket_index, has_all_axes, is_labelled
 from gaitlab.schema import ACC, GYR, READING_COLUMNS, TAGGED_COLUMNS
+from gaitlab.session import ensure_checkpoint_dir
 
 # Sort order of a merged recording: time first, then a fixed tie-break so that
 # only exact copies are interchangeable.
@@ -63,8 +64,7 @@ def alias_users(readings: DataFrame, aliases: DataFrame) -> DataFrame:
         F.col("_alias").isNull(),
         F.raise_error(F.concat(F.lit("unknown user code: "), F.coalesce(F.col("user_id"), F.lit("NULL")))),
     ).otherwise(F.col("_alias"))
-    cols = [c for c in readings.columns]
-    return joined.select(*cols, checked.cast("string").alias("display_name"))
+    return joined.select(*readings.columns, checked.cast("string").alias("display_name"))
 
 
 def sort_by_arrival(tagged: DataFrame) -> DataFrame:
@@ -72,21 +72,6 @@ def sort_by_arrival(tagged: DataFrame) -> DataFrame:
     return tagged.orderBy(*ARRIVAL_ORDER)
 
 
-__all__ = [
-    "ARRIVAL_ORDER",
-    "TAGGED_COLUMNS",
-    "alias_users",
-    "complete_readings",
-    "drop_unlabelled",
-    "invalid_readings",
-    "route_by_sensor",
-    "sort_by_arrival",
-    "tag_sensor",
-    "union_sensors",
-    "with_bucket",
-]
-
-
 def number_rows(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
     """Add a 1-based position following a global order, without a single-task step.
 
@@ -95,15 +80,11 @@ def number_rows(df: DataFrame, order: list[str], name: str = "position") -> Data
     numbering cannot change on recomputation. Per-partition counts (one row per
     partition, a bounded set) are turned into offsets and broadcast back.
     """
-    from gaitlab.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), 33)
     counts = ordered.groupBy(part.alias("_pid")).agg(F.count(F.lit(1)).alias("_cnt"))
-    from pyspark.sql import Window
-
     offsets = counts.select(
         "_pid",
         (F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
@@ -114,3 +95,19 @@ def number_rows(df: DataFrame, order: list[str], name: str = "position") -> Data
         *[F.col(c) for c in df.columns],
         (F.col("_off") + in_part + F.lit(1)).cast("bigint").alias(name),
     )
+
+
+__all__ = [
+    "ARRIVAL_ORDER",
+    "TAGGED_COLUMNS",
+    "alias_users",
+    "complete_readings",
+    "drop_unlabelled",
+    "invalid_readings",
+    "number_rows",
+    "route_by_sensor",
+    "sort_by_arrival",
+    "tag_sensor",
+    "union_sensors",
+    "with_bucket",
+]
