@@ -97,3 +97,21 @@ def test_partitioning_does_not_change_features(spark):
     many = W.window_features(df.repartition(7), "full").first().asDict()
     for k, v in one.items():
         assert close(v, many[k], rel=1e-9, abs_=1e-9), k
+
+
+def test_activity_change_splits_a_window(spark):
+    rows = [(20_000 + i * 100, float(i), 1.0, 2.0, "a", "s3_1", "walk") for i in range(5)]
+    rows += [(25_000 + i * 100, float(i), 3.0, 2.0, "a", "s3_1", "sit") for i in range(5)]
+    feats = W.window_features(readings(spark, rows), "full").orderBy("gt").collect()
+    assert [(r["window_start_ms"], r["gt"], r["n"]) for r in feats] == [(20_000, "sit", 5), (20_000, "walk", 5)]
+
+
+def test_unlabelled_rows_leave_training_windows_only(spark):
+    rows = [(20_000 + i, float(i), 1.0, 2.0, "a", "s3_1", g)
+            for i, g in enumerate(["walk", "null", "", None, "walk"])]
+    df = readings(spark, rows)
+    labelled = W.window_features(df, "full").collect()
+    assert [(r["gt"], r["n"]) for r in labelled] == [("walk", 2)]
+    every = W.window_features(df, "full", keys=["window_start_ms", "user_id", "device"],
+                              labelled_only=False).first()
+    assert every["n"] == 5
