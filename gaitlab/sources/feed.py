@@ -6,8 +6,8 @@ A line carries eleven fields in recording order::
 
 Lines may end in one carriage return, repeat the header anywhere, or be
 malformed. Every decision here is a built-in column expression, so the same
-function decodes a static table and a streaming DataFrame, stays inside code
-generation and never leaves the JVM.
+function decodes a static table and a streaming DataFrame and never leaves the
+JVM (no Python runs per line).
 
 Each line is checked in this order:
 
@@ -36,7 +36,6 @@ HEADER_FIRST_FIELD = "Index"
 LINE_COLUMNS = READING_COLUMNS + ["sensor"]
 _INT_FIELDS = ("idx", "arrival_ms", "creation_ns")
 _DEC_FIELDS = ("x", "y", "z")
-_TEXT_FIELDS = ("user_id", "model", "device", "gt", "sensor")
 
 
 def strip_carriage_return(value: str | Column = "value") -> Column:
