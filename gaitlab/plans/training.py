@@ -65,11 +65,40 @@ def prepare_examples(spark: SparkSession, acc: DataFrame, gyr: DataFrame,
     return fused, examples.checkpoint(eager=True)
 
 
+SCALER_FITS = ("all", "train")
+SPLITS = ("random", "hash")
+
+
+def check_options(scaler_fit: str, split: str) -> None:
+    """Reject unknown scaler-fit or split choices before any job starts."""
+    if scaler_fit not in SCALER_FITS:
+        raise ValueError(f"scaler_fit must be one of {list(SCALER_FITS)}, not {scaler_fit!r}")
+    if split not in SPLITS:
+        raise ValueError(f"split must be one of {list(SPLITS)}, not {split!r}")
+
+
+def split_examples_by(examples: DataFrame, split: str = "random",
+                      seed: int = L.SEED) -> tuple[DataFrame, DataFrame]:
+    """70/30 train/test: ``random`` by example, or ``hash`` of the window key
+    (the same windows on the same side on any cluster)."""
+    if split == "random":
+        return L.random_split(examples, seed)
+    marked = L.hash_split(examples, WINDOW_KEYS, seed)
+    return (marked.where(F.col("split") == "train").drop("h", "split"),
+            marked.where(F.col("split") == "test").drop("h", "split"))
+
+
 def run_holdout(spark: SparkSession, examples: DataFrame, labels: list[str], kind: str,
-                profile: str, seed: int = L.SEED, max_iter: int = MAX_ITER) -> Holdout:
-    """Fit min-max ranges on all examples, split, fit on train and predict test."""
-    scaler = L.fit_scaler(examples)
-    train, test = L.random_split(examples, seed)
+                profile: str, seed: int = L.SEED, max_iter: int = MAX_ITER,
+                scaler_fit: str = "all", split: str = "random") -> Holdout:
+    """Fit min-max ranges, split, fit on train and predict test.
+
+    ``scaler_fit="all"`` takes the ranges over every example; ``"train"``
+    takes them over the training part only, so no test value shapes the model.
+    """
+    check_options(scaler_fit, split)
+    train, test = split_examples_by(examples, split, seed)
+    scaler = L.fit_scaler(examples if scaler_fit == "all" else train)
     model = L.fit_model(train, scaler, labels, kind, profile, seed, max_iter)
     predictions = model.transform(test)
     return Holdout(examples, train, test, scaler, model, predictions)
@@ -99,6 +128,7 @@ def holdout_for(spark: SparkSession, data_dir: str, profile: str = "full", kind:
 def train_activity_model(spark: SparkSession, acc_path: str, gyr_path: str, model_path: str,
                          vocab_path: str, profile: str = "full", classifier: str = "mlp",
                          seed: int = L.SEED, max_iter: int = MAX_ITER,
+                         scaler_fit: str = "all", split: str = "random",
                          verbose: bool = True) -> DataFrame:
     """Sensor tables to a saved, evaluated activity classifier.
 
@@ -107,9 +137,13 @@ def train_activity_model(spark: SparkSession, acc_path: str, gyr_path: str, mode
     ``model_path``. Prints the example count, the vocabulary, 20 test
     predictions and the accuracy. Returns one summary row: examples,
     dropped_windows, train_examples, test_examples, accuracy.
+
+    ``scaler_fit`` and ``split`` are passed to :func:`run_holdout` and
+    :func:`split_examples_by`; unknown choices are rejected before any work.
     """
     get_profile(profile)
     L.check_classifier(classifier)
+    check_options(scaler_fit, split)
     acc = spark.read.parquet(acc_path)
     gyr = spark.read.parquet(gyr_path)
     fused, examples = prepare_examples(spark, acc, gyr, profile)
@@ -120,7 +154,8 @@ def train_activity_model(spark: SparkSession, acc_path: str, gyr_path: str, mode
     if verbose:
         print(f"examples: {n_examples}")
         print(f"labels ({'fitted' if fresh else 'saved'}): {labels}")
-    run = run_holdout(spark, examples, labels, classifier, profile, seed, max_iter)
+    run = run_holdout(spark, examples, labels, classifier, profile, seed, max_iter,
+                      scaler_fit, split)
     L.save_model(spark, run.model, model_path)
     scored = run.predictions.select(
         *WINDOW_KEYS, "string_label", "predicted_label", "scaled_features")

@@ -119,3 +119,18 @@ def test_training_job_reports_and_saves(spark, sf001, scratch):
 def test_scaled_features_lie_in_unit_interval(spark, sf001):
     rows = TR.scale_features(spark, sf001).collect()
     assert all(0.0 <= v <= 1.0 for r in rows for v in r["scaled"])
+
+
+def test_hash_split_and_train_only_scaler(spark, sf001, scratch):
+    summary = TR.train_activity_model(
+        spark, f"{sf001}/acc_readings.parquet", f"{sf001}/gyr_readings.parquet",
+        os.path.join(scratch, "m"), os.path.join(scratch, "v"), profile="full", classifier="dt",
+        scaler_fit="train", split="hash", verbose=False).first()
+    keys = TR.hash_split_examples(spark, sf001).groupBy("split").count().collect()
+    by_side = {r["split"]: r["count"] for r in keys}
+    assert summary["test_examples"] == by_side["test"]
+    assert summary["train_examples"] == by_side["train"]
+    assert summary["accuracy"] > 0.5
+    with pytest.raises(ValueError):
+        TR.train_activity_model(spark, "/nonexistent/a", "/nonexistent/g", "/nonexistent/m",
+                                "/nonexistent/v", scaler_fit="test")
