@@ -79,9 +79,15 @@ def number_rows(df: DataFrame, order: list[str], name: str = "position") -> Data
     sequence id, and checkpointed to the session's checkpoint folder so the
     numbering cannot change on recomputation. Per-partition counts (one row per
     partition, a bounded set) are turned into offsets and broadcast back.
+
+    Rows that tie on the whole order -- exact copies -- are told apart by an id
+    taken before the sort, so the range partitioner can spread even a group of
+    copies holding a large share of the rows over many partitions.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    ordered = tagged.orderBy(*order, "_tie").drop("_tie").withColumn(
+        "_mid", F.monotonically_increasing_id())
     ordered = ordered.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), 33)
     counts = ordered.groupBy(part.alias("_pid")).agg(F.count(F.lit(1)).alias("_cnt"))

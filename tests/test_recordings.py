@@ -91,3 +91,22 @@ def test_time_bucket_edges(spark):
     df = spark.createDataFrame([(9999,), (10000,), (-1,), (0,)], "t long")
     got = [(r[0], r[1]) for r in df.select(bucket_index("t"), bucket_start("t")).collect()]
     assert got == [(0, 0), (1, 10000), (-1, -10000), (0, 0)]
+
+
+def test_number_rows_spreads_a_group_of_copies(spark):
+    # Made-up rows: one reading copied 3000 times among 1000 distinct readings.
+    rows = [(500_000, 1.0, 1.0, 1.0, "u", "d_1", "walk")] * 3000
+    rows += [(int(t), 0.0, 0.0, 0.0, "u", "d_1", "walk") for t in range(1000)]
+    df = R.tag_sensor(readings(spark, rows), "ACC").repartition(8)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # keep the sort's 8 range partitions visible at this size
+    try:
+        numbered = R.number_rows(df, R.ARRIVAL_ORDER)
+        per_part = numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set(key, before)
+    assert max(r["count"] for r in per_part) < 3000
+    got = numbered.orderBy("position").collect()
+    assert [r["position"] for r in got] == list(range(1, 4001))
+    assert [r["arrival_ms"] for r in got] == sorted(r["arrival_ms"] for r in got)
