@@ -101,7 +101,8 @@ def decode_fields(value: str | Column = "value", expected: int = FIELD_COUNT) ->
     """Column expressions for the reason and the typed fields of a raw line.
 
     Returns ``(reason, columns)`` where ``reason`` is NULL for a valid line and
-    ``columns`` maps each decoded column name to its expression.
+    ``columns`` maps each decoded column name to its expression. The columns
+    are meaningful only where ``reason`` is NULL; filter on it first.
     """
     return _check(strip_carriage_return(value), expected)
 

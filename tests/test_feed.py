@@ -61,3 +61,11 @@ def test_drop_header_rows_keeps_everything_else(spark):
     kept = FD.drop_header_rows(_lines(spark, values)).collect()
     assert [r["line_no"] for r in kept] == [1, 2, 4]
     assert kept[0]["value"].endswith("\r")
+
+
+def test_decode_fields_as_plain_columns(spark):
+    lines = _lines(spark, [GOOD, GOOD + ",1"])
+    reason, cols = FD.decode_fields("value")
+    rows = lines.select(reason.alias("reason"), cols["arrival_ms"].alias("t")).collect()
+    assert [r["reason"] for r in rows] == [None, "field_count"]
+    assert rows[0]["t"] == 1424696633908

@@ -4,7 +4,7 @@ import hashlib
 import os
 
 import pytest
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from gaitlab.operators import learning as L

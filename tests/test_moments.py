@@ -1,7 +1,6 @@
 """Window moments: the golden window, degenerate windows and invariance laws."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from gaitlab.functions.moments import feature_names, get_profile
 from gaitlab.operators import windows as W
