@@ -79,6 +79,7 @@ def get_profile(profile: str | FeatureProfile) -> FeatureProfile:
 
 
 def feature_names(profile: str | FeatureProfile = "full", axes=AXES) -> list[str]:
+    """Feature column names of one sensor for a profile, in model-vector order."""
     return get_profile(profile).features(axes)
 
 

@@ -69,6 +69,7 @@ def fit_vocabulary(examples: DataFrame, label_col: str = "string_label") -> list
 
 
 def vocabulary_frame(spark: SparkSession, labels: Sequence[str]) -> DataFrame:
+    """A ``label_index, activity`` table of a vocabulary, the form in which it is saved."""
     return spark.createDataFrame(
         [(i, a) for i, a in enumerate(labels)], "label_index int, activity string")
 
@@ -94,6 +95,7 @@ def label_indexer(labels: Sequence[str], input_col: str = "string_label",
 
 
 def label_decoder(labels: Sequence[str]) -> IndexToString:
+    """Turns a predicted class index back into its activity name (``predicted_label``)."""
     return IndexToString(inputCol="prediction", outputCol="predicted_label", labels=list(labels))
 
 
@@ -176,6 +178,7 @@ class TrainedModel:
 
 
 def feature_layout(profile: str) -> list[str]:
+    """Names of a fused example's features in vector order: accelerometer block, then gyroscope block."""
     names = get_profile(profile).features(AXES)
     return [f"{s}_{c}" for s in ("acc", "gyr") for c in names]
 
@@ -221,4 +224,5 @@ def load_model(spark: SparkSession, model_path: str, expect_profile: str | None
 
 
 def scaled_array(df: DataFrame, col: str = "scaled_features") -> DataFrame:
+    """Add ``scaled``, the scaled feature vector as an ``array<double>``."""
     return df.withColumn("scaled", vector_to_array(F.col(col)))

@@ -26,6 +26,7 @@ def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fused_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30 full-profile features per labelled window present in both sensor tables."""
     acc, gyr = read_sensor_tables(spark, data_dir)
     return W.fused_windows(acc, gyr, "full")
 
@@ -63,30 +64,37 @@ def _sensor_stats(spark: SparkSession, data_dir: str, cols: list[str],
 
 
 def axis_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each axis per labelled window and sensor."""
     return _sensor_stats(spark, data_dir, ["mean_x", "mean_y", "mean_z"])
 
 
 def axis_var_pop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population variance of each axis per labelled window and sensor (0 for one reading)."""
     return _sensor_stats(spark, data_dir, ["var_x", "var_y", "var_z"])
 
 
 def axis_var_samp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample variance of each axis per labelled window and sensor (NULL for one reading)."""
     return _sensor_stats(spark, data_dir, ["var_x", "var_y", "var_z"], "basic")
 
 
 def axis_covariance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population covariance of xy, xz and yz per labelled window and sensor."""
     return _sensor_stats(spark, data_dir, ["cov_xy", "cov_xz", "cov_yz"])
 
 
 def axis_skew_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undivided third standardised moment sum of each axis per labelled window and sensor."""
     return _sensor_stats(spark, data_dir, ["skew_x", "skew_y", "skew_z"])
 
 
 def axis_kurtosis_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undivided fourth standardised moment sum of each axis per labelled window and sensor."""
     return _sensor_stats(spark, data_dir, ["kurt_x", "kurt_y", "kurt_z"])
 
 
 def window_sample_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per labelled window and sensor."""
     return W.window_counts(_tagged(spark, data_dir), SENSOR_WINDOW_KEYS)
 
 
@@ -123,14 +131,17 @@ def example_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fused window's 30 features packed into one ordered array."""
     return W.assemble_features(fused_full(spark, data_dir))
 
 
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fused windows with every feature defined, paired with their activity label."""
     return W.training_examples(fused_full(spark, data_dir))
 
 
 def degenerate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fused windows left out of training for an undefined feature, with how many are undefined."""
     return W.degenerate_windows(fused_full(spark, data_dir))
 
 

@@ -17,10 +17,12 @@ VOCAB_TABLE = "activity_vocab"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of a table's Parquet dataset inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder as a lazy DataFrame."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -70,6 +70,7 @@ def _ms(c: Column) -> Column:
 
 
 def window_bounds() -> list[Column]:
+    """Window start and end of a sliding-window aggregate as epoch milliseconds."""
     return [_ms(F.col("window.start")).alias("window_start_ms"),
             _ms(F.col("window.end")).alias("window_end_ms")]
 
