@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaitlab.functions.moments import get_profile
-from gaitlab.schema import AXES, WINDOW_MS
+from gaitlab.operators.windows import fused_columns
+from gaitlab.schema import WINDOW_MS
 from gaitlab.session import path_exists
 
 CLASSIFIERS = ("dt", "mlp")
@@ -179,8 +180,7 @@ class TrainedModel:
 
 def feature_layout(profile: str) -> list[str]:
     """Names of a fused example's features in vector order: accelerometer block, then gyroscope block."""
-    names = get_profile(profile).features(AXES)
-    return [f"{s}_{c}" for s in ("acc", "gyr") for c in names]
+    return fused_columns(profile)
 
 
 def fit_model(train: DataFrame, scaler: MinMaxScalerModel, labels: Sequence[str], kind: str,
