@@ -213,3 +213,40 @@ def test_merged_feed_streams_into_live_windows(spark, scratch):
     # 30 s of lines at 10 Hz: the window [1000 s, 1010 s) is final and full.
     full = [r["n"] for r in rows if r["window_start_ms"] == 1_000_000]
     assert sorted(full) == [100, 100]
+
+
+def test_classifier_restart_gives_the_same_output(spark, sf001, scratch):
+    from gaitlab.operators import learning as L
+
+    run = TR.holdout_for(spark, sf001, "full", "mlp")
+    model = os.path.join(scratch, "model")
+    L.save_model(spark, run.model, model)
+    lines = spark.read.parquet(f"{sf001}/sensor_feed.parquet").select("line_no", "received_at", "value")
+    cut = lines.agg(F.expr("percentile(line_no, 0.5)")).first()[0]
+    halves = [lines.where(F.col("line_no") <= cut), lines.where(F.col("line_no") > cut)]
+
+    def run_stream(feed, name):
+        out, texts = os.path.join(scratch, f"{name}-pred"), os.path.join(scratch, f"{name}-texts")
+        CL.start_classifier(spark, _stream(spark, feed), model, out, os.path.join(scratch, f"{name}-ck"),
+                            text_prefix=texts, console=False, available_now=True).awaitTermination()
+        return out, texts
+
+    whole = os.path.join(scratch, "whole")
+    for k, half in enumerate(halves):
+        half.coalesce(1).write.parquet(os.path.join(whole, f"part{k}"))
+    once, once_texts = run_stream(whole, "once")
+
+    split = os.path.join(scratch, "split")
+    halves[0].coalesce(1).write.parquet(os.path.join(split, "part0"))
+    run_stream(split, "twice")  # stops when the first half is consumed
+    halves[1].coalesce(1).write.parquet(os.path.join(split, "part1"))
+    twice, twice_texts = run_stream(split, "twice")  # restarts from the checkpoint
+
+    def rows(path):
+        return sorted(tuple(r) for r in CL.read_predictions(spark, path).collect())
+
+    def texts(prefix):
+        return sorted(line for p in glob.glob(f"{prefix}/*/part-*") for line in open(p).read().splitlines())
+
+    assert rows(once) and rows(once) == rows(twice)
+    assert texts(once_texts) == texts(twice_texts)
