@@ -25,7 +25,14 @@ from gaitlab.operators import learning as L
 from gaitlab.operators import windows as W
 from gaitlab.schema import WINDOW_KEYS
 from gaitlab.session import ensure_checkpoint_dir, scratch_path
-from gaitlab.sources.tables import VOCAB_TABLE, read_sensor_tables, read_table, table_path
+from gaitlab.sources.tables import (
+    RECORDING_FORMATS,
+    VOCAB_TABLE,
+    read_recordings,
+    read_sensor_tables,
+    read_table,
+    table_path,
+)
 
 MAX_ITER = 1000
 
@@ -129,7 +136,7 @@ def train_activity_model(spark: SparkSession, acc_path: str, gyr_path: str, mode
                          vocab_path: str, profile: str = "full", classifier: str = "mlp",
                          seed: int = L.SEED, max_iter: int = MAX_ITER,
                          scaler_fit: str = "all", split: str = "random",
-                         verbose: bool = True) -> DataFrame:
+                         fmt: str = "parquet", verbose: bool = True) -> DataFrame:
     """Sensor tables to a saved, evaluated activity classifier.
 
     Reuses the vocabulary saved at ``vocab_path`` (a ``label_index, activity``
@@ -139,13 +146,16 @@ def train_activity_model(spark: SparkSession, acc_path: str, gyr_path: str, mode
     dropped_windows, train_examples, test_examples, accuracy.
 
     ``scaler_fit`` and ``split`` are passed to :func:`run_holdout` and
-    :func:`split_examples_by`; unknown choices are rejected before any work.
+    :func:`split_examples_by`; ``fmt`` is ``"parquet"`` or ``"csv"`` (headed
+    recording files). Unknown choices are rejected before any work.
     """
     get_profile(profile)
     L.check_classifier(classifier)
     check_options(scaler_fit, split)
-    acc = spark.read.parquet(acc_path)
-    gyr = spark.read.parquet(gyr_path)
+    if fmt not in RECORDING_FORMATS:
+        raise ValueError(f"unknown recording format {fmt!r}; expected one of {list(RECORDING_FORMATS)}")
+    acc = read_recordings(spark, acc_path, fmt)
+    gyr = read_recordings(spark, gyr_path, fmt)
     fused, examples = prepare_examples(spark, acc, gyr, profile)
     cols = W.fused_columns(profile)
     dropped = fused.where(~W.complete_features(cols)).count()

@@ -29,3 +29,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_sensor_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The accelerometer and gyroscope reading tables of a data folder."""
     return read_table(spark, data_dir, ACC_TABLE), read_table(spark, data_dir, GYR_TABLE)
+
+
+RECORDING_FORMATS = ("parquet", "csv")
+
+
+def read_recordings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """One sensor's readings from Parquet, or from headed recording CSV files
+    (``Index,Arrival_Time,Creation_Time,x,y,z,User,Model,Device,gt``)."""
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    if fmt == "csv":
+        from gaitlab.sources.csv import read_sensor_csv
+
+        return read_sensor_csv(spark, path)
+    raise ValueError(f"unknown recording format {fmt!r}; expected one of {list(RECORDING_FORMATS)}")

@@ -110,3 +110,25 @@ def test_number_rows_spreads_a_group_of_copies(spark):
     got = numbered.orderBy("position").collect()
     assert [r["position"] for r in got] == list(range(1, 4001))
     assert [r["arrival_ms"] for r in got] == sorted(r["arrival_ms"] for r in got)
+
+
+def test_merge_and_train_from_csv_recordings(spark, sf001, scratch):
+    from gaitlab.plans import recordings as RC
+    from gaitlab.plans import training as TR
+
+    acc_csv, gyr_csv = os.path.join(scratch, "acc"), os.path.join(scratch, "gyr")
+    C.write_sensor_csv(spark.read.parquet(f"{sf001}/acc_readings.parquet"), acc_csv)
+    C.write_sensor_csv(spark.read.parquet(f"{sf001}/gyr_readings.parquet"), gyr_csv)
+    aliases = spark.read.parquet(f"{sf001}/user_aliases.parquet")
+    merged = RC.merge_recording_files(spark, acc_csv, gyr_csv, aliases, os.path.join(scratch, "feed"))
+    n_tables = spark.read.parquet(f"{sf001}/acc_readings.parquet").count() + \
+        spark.read.parquet(f"{sf001}/gyr_readings.parquet").count()
+    assert merged.count() == n_tables
+    feed_lines = spark.read.text(os.path.join(scratch, "feed")).where(~F.col("value").startswith("Index,"))
+    assert feed_lines.count() == n_tables
+    summary = TR.train_activity_model(
+        spark, acc_csv, gyr_csv, os.path.join(scratch, "m"), os.path.join(scratch, "v"),
+        classifier="dt", fmt="csv", verbose=False).first()
+    assert summary["examples"] > 0 and summary["accuracy"] > 0.5
+    with pytest.raises(ValueError):
+        TR.train_activity_model(spark, acc_csv, gyr_csv, "/nonexistent/m", "/nonexistent/v", fmt="json")
