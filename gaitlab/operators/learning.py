@@ -21,13 +21,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.feature import IndexToString, MinMaxScaler, MinMaxScalerModel, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaitlab.functions.moments import get_profile
 from gaitlab.operators.windows import fused_columns
 from gaitlab.schema import WINDOW_MS
-from gaitlab.session import path_exists
 
 CLASSIFIERS = ("dt", "mlp")
 SEED = 1234
@@ -81,8 +81,11 @@ def load_or_fit_vocabulary(spark: SparkSession, vocab_path: str, examples: DataF
 
     Returns the labels and whether they were newly fitted.
     """
-    if path_exists(spark, vocab_path):
+    try:
         return vocabulary_from_table(spark.read.parquet(vocab_path)), False
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
     labels = fit_vocabulary(examples, label_col)
     vocabulary_frame(spark, labels).coalesce(1).write.mode("errorifexists").parquet(vocab_path)
     return labels, True

@@ -45,9 +45,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(spark))
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system Spark can reach."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
