@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaitlab.functions.moments import get_profile
@@ -43,12 +43,7 @@ def fused_examples(acc: DataFrame, gyr: DataFrame, profile: str = "full",
     """(fused windows, usable examples with ``base_features``) for a feature profile."""
     keys = keys or WINDOW_KEYS
     fused = W.fused_windows(acc, gyr, profile, keys, labelled_only)
-    cols = W.fused_columns(profile)
-    usable = fused.where(W.complete_features(cols)).select(
-        *keys, W.feature_array(cols).alias("features"))
-    if "gt" in keys:
-        usable = usable.withColumn("string_label", F.col("gt"))
-    return fused, L.with_vectors(usable)
+    return fused, examples_from_fused(fused, profile, keys)
 
 
 @dataclass
@@ -66,10 +61,27 @@ class Holdout:
 
 def prepare_examples(spark: SparkSession, acc: DataFrame, gyr: DataFrame,
                      profile: str) -> tuple[DataFrame, DataFrame]:
-    """Checkpointed examples plus the fused windows they came from."""
+    """(fused windows, usable examples), both read from one checkpoint.
+
+    The fused windows are computed once -- one pass over the readings -- and
+    checkpointed; the examples (windows with every feature defined) and the
+    count of left-out windows are cheap reads of that checkpoint.
+    """
     ensure_checkpoint_dir(spark)
-    fused, examples = fused_examples(acc, gyr, profile)
-    return fused, examples.checkpoint(eager=True)
+    fused = W.fused_windows(acc, gyr, profile).checkpoint(eager=True)
+    return fused, examples_from_fused(fused, profile)
+
+
+def examples_from_fused(fused: DataFrame, profile: str = "full",
+                        keys: list[str] | None = None) -> DataFrame:
+    """Usable examples of fused windows: every feature defined, with arrays and vectors."""
+    keys = keys or WINDOW_KEYS
+    cols = W.fused_columns(profile)
+    usable = fused.where(W.complete_features(cols)).select(
+        *keys, W.feature_array(cols).alias("features"))
+    if "gt" in keys:
+        usable = usable.withColumn("string_label", F.col("gt"))
+    return L.with_vectors(usable)
 
 
 SCALER_FITS = ("all", "train")
@@ -216,13 +228,16 @@ def _examples(spark: SparkSession, data_dir: str, profile: str = "full") -> Data
 
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vocabulary a fresh fit would produce, with each activity's example count."""
-    examples = _examples(spark, data_dir)
-    counts = examples.groupBy(F.col("string_label").alias("activity")).agg(
+    """The vocabulary a fresh fit would produce, with each activity's example count.
+
+    One pass: examples are counted per activity, and the (one row per
+    activity) counts are ranked by descending count, then by name.
+    """
+    counts = _examples(spark, data_dir).groupBy(F.col("string_label").alias("activity")).agg(
         F.count(F.lit(1)).alias("windows"))
-    labels = L.fit_vocabulary(examples)
-    order = L.vocabulary_frame(spark, labels)
-    return order.join(counts, "activity").select("label_index", "activity", "windows")
+    rank = Window.orderBy(F.col("windows").desc(), F.col("activity").asc())
+    return counts.select((F.row_number().over(rank) - 1).cast("int").alias("label_index"),
+                         "activity", "windows")
 
 
 def scaler_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
