@@ -52,7 +52,9 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
 def print_preview(batch: DataFrame, batch_id: int, rows: int = 10) -> None:
     """Print the first ``rows`` prediction lines (by subject) of each slide of a micro-batch.
 
-    Only those rows -- at most ``rows`` per slide -- reach the driver, in one collect.
+    The rank filter is planned as a partial group limit before the shuffle, so
+    each task sends at most ``rows`` lines per slide however many predictions a
+    slide has; only those rows reach the driver, in one collect.
     """
     from pyspark.sql import Window
 
