@@ -29,9 +29,14 @@ PREDICTION_COLUMNS = ["window_start_ms", "window_end_ms", "user_id", "device", "
                       "predicted_label"]
 
 
-def live_predictions(lines: DataFrame, model, profile: str = "full", **win) -> DataFrame:
-    """Streaming predictions of every final fused window with all features defined."""
-    used = LV.used_lines(lines, keep=())
+def live_predictions(lines: DataFrame, model, profile: str = "full",
+                     event_time: str = "arrival", **win) -> DataFrame:
+    """Streaming predictions of every final fused window with all features defined.
+
+    ``event_time="received"`` windows lines by their ``received_at`` receipt
+    time instead of ``arrival_ms``, so windows close as lines arrive.
+    """
+    used = LV.used_lines(lines, keep=(), event_time=event_time)
     fused = LV.fused_windows(used, profile, **win)
     return LV.classify(fused, model, profile).select(*PREDICTION_COLUMNS)
 
@@ -41,11 +46,16 @@ def start_classifier(spark: SparkSession, lines: DataFrame, model_path: str, out
                      text_prefix: str | None = None, host: str | None = None,
                      port: int | None = None, console: bool = True,
                      available_now: bool = False, processing_time: str = "1 second",
-                     connect=None, **win) -> StreamingQuery:
-    """Start the live classification query; see the module notes for its outputs."""
+                     connect=None, event_time: str = "arrival", **win) -> StreamingQuery:
+    """Start the live classification query; see the module notes for its outputs.
+
+    ``win`` may set ``window``, ``slide`` and the watermark ``delay`` (Spark
+    interval strings); a prediction appears once its window's end is ``delay``
+    behind the newest line.
+    """
     get_profile(profile)
     model = load_model(spark, model_path, expect_profile=profile)
-    predictions = live_predictions(lines, model, profile, **win)
+    predictions = live_predictions(lines, model, profile, event_time, **win)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -250,3 +250,20 @@ def test_classifier_restart_gives_the_same_output(spark, sf001, scratch):
 
     assert rows(once) and rows(once) == rows(twice)
     assert texts(once_texts) == texts(twice_texts)
+
+
+def test_classifier_by_receipt_time(spark, sf001, scratch):
+    from gaitlab.operators import learning as L
+    from gaitlab.schema import ACTIVITIES
+
+    run = TR.holdout_for(spark, sf001, "full", "mlp")
+    model = os.path.join(scratch, "model")
+    L.save_model(spark, run.model, model)
+    feed = os.path.join(scratch, "feed")
+    spark.read.parquet(f"{sf001}/sensor_feed.parquet").coalesce(1).write.parquet(feed)
+    out = os.path.join(scratch, "pred")
+    CL.start_classifier(spark, _stream(spark, feed), model, out, os.path.join(scratch, "ck"),
+                        console=False, available_now=True, event_time="received",
+                        delay="5 seconds").awaitTermination()
+    pred = CL.read_predictions(spark, out).collect()
+    assert pred and all(r["predicted_label"] in ACTIVITIES for r in pred)
