@@ -18,10 +18,12 @@ duplicated.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaitlab.functions.moments import get_profile
 from gaitlab.operators.learning import load_model
+from gaitlab.schema import ACTIVITIES
 from gaitlab.streaming import live as LV
 from gaitlab.streaming import sinks as SK
 
@@ -79,3 +81,17 @@ def start_classifier(spark: SparkSession, lines: DataFrame, model_path: str, out
 def read_predictions(spark: SparkSession, out_path: str) -> DataFrame:
     """The predictions table written by the live classifier."""
     return spark.read.parquet(out_path).select(*PREDICTION_COLUMNS)
+
+
+def live_accuracy(predictions: DataFrame) -> DataFrame:
+    """Per slide (``window_end_ms``): windows scored, those with a known activity
+    as their label, and how many of those the model got right.
+
+    ``accuracy`` is correct / labelled, NULL for a slide without labelled windows.
+    """
+    labelled = F.col("gt").isin(*ACTIVITIES)
+    return predictions.groupBy("window_end_ms").agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.count(F.when(labelled, 1)).alias("labelled"),
+        F.count(F.when(labelled & (F.col("predicted_label") == F.col("gt")), 1)).alias("correct"),
+    ).withColumn("accuracy", F.when(F.col("labelled") > 0, F.col("correct") / F.col("labelled")))

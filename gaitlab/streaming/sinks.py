@@ -12,7 +12,7 @@ from __future__ import annotations
 import socket
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,18 +49,24 @@ def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], ch
     return writer.start()
 
 
-def print_preview(batch: DataFrame, batch_id: int, rows: int = 10) -> None:
-    """Print the first ``rows`` prediction lines (by subject) of each slide of a micro-batch.
+def preview_rows(lines: DataFrame, rows: int = 10) -> DataFrame:
+    """The first ``rows`` prediction lines of each slide, by subject.
 
     The rank filter is planned as a partial group limit before the shuffle, so
     each task sends at most ``rows`` lines per slide however many predictions a
-    slide has; only those rows reach the driver, in one collect.
+    slide has.
     """
-    from pyspark.sql import Window
-
     rank = F.row_number().over(Window.partitionBy("window_end_ms").orderBy("subject"))
-    first = (batch.select("window_end_ms", "subject", "line").withColumn("_rank", rank)
-             .where(F.col("_rank") <= rows).orderBy("window_end_ms", "_rank").collect())
+    return lines.withColumn("_rank", rank).where(F.col("_rank") <= rows).drop("_rank")
+
+
+def print_preview(batch: DataFrame, batch_id: int, rows: int = 10) -> None:
+    """Print the first ``rows`` prediction lines of each slide of a micro-batch.
+
+    Only those rows -- at most ``rows`` per slide -- reach the driver, in one collect.
+    """
+    first = preview_rows(batch.select("window_end_ms", "subject", "line"), rows).orderBy(
+        "window_end_ms", "subject").collect()
     current = None
     for r in first:
         if r["window_end_ms"] != current:

@@ -267,3 +267,19 @@ def test_classifier_by_receipt_time(spark, sf001, scratch):
                         delay="5 seconds").awaitTermination()
     pred = CL.read_predictions(spark, out).collect()
     assert pred and all(r["predicted_label"] in ACTIVITIES for r in pred)
+
+
+def test_live_accuracy_and_preview_rows(spark):
+    # Made-up predictions of two slides.
+    rows = [(10_000, "a", "d_1", "walk", "walk"), (10_000, "b", "d_2", "sit", "walk"),
+            (10_000, "c", "d_3", "null", "bike"), (15_000, "a", "d_1", "null", "walk")]
+    pred = spark.createDataFrame(rows, "window_end_ms long, user_id string, device string, "
+                                       "gt string, predicted_label string")
+    got = {r["window_end_ms"]: (r["scored"], r["labelled"], r["correct"], r["accuracy"])
+           for r in CL.live_accuracy(pred).collect()}
+    assert got == {10_000: (3, 2, 1, 0.5), 15_000: (1, 0, 0, None)}
+    lines = LV.prediction_lines(pred)
+    first = SK.preview_rows(lines, rows=2).orderBy("window_end_ms", "subject").collect()
+    assert [(r["window_end_ms"], r["subject"]) for r in first] == [
+        (10_000, "a with d_1 does walk"), (10_000, "b with d_2 does sit"), (15_000, "a with d_1 does null")]
+    assert first[0]["line"] == "[a with d_1 does walk,walk]"
