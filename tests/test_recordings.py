@@ -132,3 +132,19 @@ def test_merge_and_train_from_csv_recordings(spark, sf001, scratch):
     assert summary["examples"] > 0 and summary["accuracy"] > 0.5
     with pytest.raises(ValueError):
         TR.train_activity_model(spark, acc_csv, gyr_csv, "/nonexistent/m", "/nonexistent/v", fmt="json")
+
+
+def test_device_rates_break_model_ties_by_name(spark, scratch):
+    from gaitlab.plans import features as P
+    from gaitlab.schema import READING_SCHEMA
+
+    # Made-up rows: one phone reported under two model names equally often.
+    rows = [(i, 1_000 + i * 100, None, 1.0, 1.0, 1.0, "u", m, "p_1", "walk")
+            for i, m in enumerate(["zeta", "alpha", "zeta", "alpha", "beta"])]
+    rows += [(9, 25_000, None, 1.0, 1.0, 1.0, "u", "beta", "p_1", "null")]
+    for table in ("acc_readings", "gyr_readings"):
+        spark.createDataFrame(rows, READING_SCHEMA).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    got = {r["sensor"]: r for r in P.device_sample_rates(spark, scratch).collect()}
+    assert got["ACC"]["model"] == "alpha" and got["GYR"]["model"] == "alpha"
+    assert (got["ACC"]["readings"], got["ACC"]["buckets"]) == (6, 2)
+    assert got["ACC"]["rate_hz"] == pytest.approx(6 / 20)
