@@ -44,7 +44,13 @@ def read_sensor_csv(spark: SparkSession, path: str, with_sensor: bool = False,
         .csv(path)
     )
     names = READING_COLUMNS + (["sensor"] if with_sensor else [])
-    return df.toDF(*names)
+    df = df.toDF(*names)
+    # The CSV reader parses only the columns a query needs, so a malformed
+    # field in an unused column -- or any field, when rows are only counted --
+    # would go unnoticed. This always-true filter references every column, so
+    # every field is parsed and checked whatever the caller selects later.
+    every_field = F.greatest(F.lit(True), *[F.col(c).isNull() for c in names])
+    return df.where(every_field)
 
 
 def write_sensor_csv(readings: DataFrame, path: str, with_sensor: bool = False,

@@ -148,3 +148,21 @@ def test_device_rates_break_model_ties_by_name(spark, scratch):
     assert got["ACC"]["model"] == "alpha" and got["GYR"]["model"] == "alpha"
     assert (got["ACC"]["readings"], got["ACC"]["buckets"]) == (6, 2)
     assert got["ACC"]["rate_hz"] == pytest.approx(6 / 20)
+
+
+def test_csv_reader_fails_or_drops_malformed_rows(spark, scratch):
+    path = os.path.join(scratch, "rec")
+    os.makedirs(path)
+    with open(os.path.join(path, "f.csv"), "w") as fh:
+        # Made-up recording with one deliberately corrupted axis value.
+        fh.write("Index,Arrival_Time,Creation_Time,x,y,z,User,Model,Device,gt\n")
+        fh.write("0,1424696633908,1424696631913248572,-5.9,0.68,8.1,a,nexus4,nexus4_1,stand\n")
+        fh.write("1,1424696633909,1424696631918283972,abc,0.67,8.1,a,nexus4,nexus4_1,stand\n")
+    assert C.read_sensor_csv(spark, path, on_malformed="drop").count() == 1
+    with pytest.raises(Exception):
+        C.read_sensor_csv(spark, path).collect()
+    with pytest.raises(ValueError):
+        C.read_sensor_csv(spark, path, on_malformed="skip")
+    assert C.read_sensor_csv(spark, path, on_malformed="drop").select("user_id").count() == 1
+    with pytest.raises(Exception):
+        C.read_sensor_csv(spark, path).count()
