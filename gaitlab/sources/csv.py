@@ -79,9 +79,9 @@ def read_sensor_lines(spark: SparkSession, path: str, on_malformed: str = "fail"
     checked = check_lines(lines, keep=(), expected=len(READING_COLUMNS))
     if on_malformed == "drop":
         return checked.where(F.col("reason").isNull()).select(*READING_COLUMNS)
-    checked = checked.where(F.col("reason").isNull() | (F.col("reason") != F.lit("header")))
-    guard = F.raise_error(F.concat(F.lit("malformed line ("), F.col("reason"), F.lit("): "), F.col("value")))
-    return checked.select(*[
-        F.when(F.col("reason").isNotNull(), guard.cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name)
-        for f in READING_SCHEMA.fields
-    ])
+    # A filter, not a projection, carries the check, so it runs even when rows
+    # are only counted.
+    failing = F.col("reason").isNotNull() & (F.col("reason") != F.lit("header"))
+    guard = F.when(failing, F.raise_error(F.concat(
+        F.lit("malformed line ("), F.col("reason"), F.lit("): "), F.col("value")))).otherwise(F.lit(True))
+    return checked.where(guard).where(F.col("reason").isNull()).select(*READING_COLUMNS)

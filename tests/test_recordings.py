@@ -81,6 +81,8 @@ def test_read_sensor_lines_by_position(spark, scratch):
     assert C.read_sensor_lines(spark, path, on_malformed="drop").count() == 1
     with pytest.raises(Exception, match="malformed line"):
         C.read_sensor_lines(spark, path).collect()
+    with pytest.raises(Exception, match="malformed line"):
+        C.read_sensor_lines(spark, path).count()
     with pytest.raises(ValueError):
         C.read_sensor_lines(spark, path, on_malformed="skip")
 
