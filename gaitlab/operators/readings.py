@@ -60,11 +60,13 @@ def alias_users(readings: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     names = aliases.select("user_id", F.col("display_name").alias("_alias"))
     joined = readings.join(names, "user_id", "left")
-    checked = F.when(
+    # The check is a filter, so it runs even when a caller keeps other columns
+    # or only counts rows.
+    known = F.when(
         F.col("_alias").isNull(),
         F.raise_error(F.concat(F.lit("unknown user code: "), F.coalesce(F.col("user_id"), F.lit("NULL")))),
-    ).otherwise(F.col("_alias"))
-    return joined.select(*readings.columns, checked.cast("string").alias("display_name"))
+    ).otherwise(F.lit(True))
+    return joined.where(known).select(*readings.columns, F.col("_alias").alias("display_name"))
 
 
 def sort_by_arrival(tagged: DataFrame) -> DataFrame:

@@ -39,6 +39,8 @@ def test_alias_users_fails_on_unknown_code(spark):
     partial = spark.createDataFrame([("a", "Ana")], "user_id string, display_name string")
     with pytest.raises(PySparkException, match="unknown user code: b"):
         R.alias_users(acc, partial).collect()
+    with pytest.raises(PySparkException, match="unknown user code: b"):
+        R.alias_users(acc, partial).count()
 
 
 def test_number_rows_follows_the_global_order(spark):
