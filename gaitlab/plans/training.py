@@ -7,10 +7,11 @@ fits min-max ranges over all examples, splits 70/30 at random with a fixed
 seed, fits a decision tree or perceptron on the training part, evaluates it on
 the test part and saves the model.
 
-The examples table is checkpointed once to the session's checkpoint folder: it
-is read by the scaler fit, the split and every classifier iteration, and the
-checkpoint both cuts the feature lineage and keeps the random split stable if
-executors are lost.
+The fused windows are computed in one pass over the readings and checkpointed
+once to the session's checkpoint folder. The examples, the count of windows
+left out for an undefined feature, the scaler fit, the split and every
+classifier iteration read that checkpoint, which both cuts the feature lineage
+and keeps the random split stable if executors are lost.
 """
 
 from __future__ import annotations
