@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,7 +54,7 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         langs = batch.column("lang")
         for lang in langs.unique():
-            raw, ends = text_bytes(batch.filter(pa.compute.equal(langs, lang)).column("text"))
+            raw, ends = text_bytes(batch.filter(pc.equal(langs, lang)).column("text"))
             grams = windows_of(FOLDED[raw], GRAM_BYTES)
             room = np.repeat(ends[1:], np.diff(ends))[: len(grams)] - np.arange(len(grams))
             found, counts = np.unique(grams[room >= GRAM_BYTES], return_counts=True)
@@ -86,7 +87,7 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, grams: in
     masks = np.zeros(1 << SLOT_BITS, kind)
     top = ranked.where(F.col("rank") <= grams).select("lang", "gram").toArrow()
     for i, lang in enumerate(languages):
-        own = top.filter(pa.compute.equal(top["lang"], lang))["gram"].to_numpy().view(np.uint64)
+        own = top.filter(pc.equal(top["lang"], lang))["gram"].to_numpy().view(np.uint64)
         for slots in _slots(own):
             masks[slots] |= kind.type(1 << i)
     filled = [((masks >> kind.type(i)) & kind.type(1)).mean() for i in range(len(languages))]

@@ -8,10 +8,10 @@ whose row counts differ by at most one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -26,7 +26,7 @@ def _fisher_yates(seed: int):
     def permute(key: tuple, bucket: pa.Table) -> pa.Table:
         bucket = bucket.combine_chunks()
         # a fixed start order makes a task that runs again give the same result
-        ordered = bucket.take(pa.compute.sort_indices(bucket, sort_keys=[("_tie", "ascending")]))
+        ordered = bucket.take(pc.sort_indices(bucket, sort_keys=[("_tie", "ascending")]))
         order = np.random.default_rng([seed, key[0].as_py()]).permutation(len(ordered))  # Fisher-Yates
         shuffled = ordered.take(pa.array(order)).drop_columns(["_tie"])
         return shuffled.append_column("_place", pa.array(np.arange(len(order)), pa.int64()))
