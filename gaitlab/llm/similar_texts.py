@@ -27,8 +27,10 @@ KEY_BYTES = 4
 TOKEN_BYTES = 5
 ORDERS = mixed(np.arange(101, 103, dtype=np.uint64))
 HUB_ORDERS = mixed(np.arange(201, 205, dtype=np.uint64))
+COMMON_SETS = 4
+COMMON_TOKENS = 100_000
 SENT = "bucket int, chunk int, keys binary"
-SETS = "doc_id long, n_shingles long, set_id long, rare double, hubs array<long>, tokens binary"
+SETS = "doc_id long, n_shingles long, set_id long, rare double, tokens binary"
 
 
 def shingle_sets(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
@@ -70,30 +72,68 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(own, "a").join(others, "b").select("a", "b", "tokens", "others").mapInArrow(_compare, "a long, b long")
 
 
-def _first_tokens(order: np.uint64):
+def _ranked(tokens: np.ndarray, order: np.uint64, common: np.ndarray) -> np.ndarray:
+    """Tokens by their place in an order that puts the common ones last."""
+    return (mixed(tokens ^ order) >> np.uint64(1)) | (contains(common, tokens).astype(np.uint64) << np.uint64(63))
+
+
+def _first_tokens(sets: DataFrame, order: np.uint64, common: np.ndarray) -> DataFrame:
+    """The first tokens of each set: set_id, size, token and near.
+
+    Two similar sets share one of these tokens, and it is near in the smaller set.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, near = [np.empty(0, np.uint64)], [np.empty(0, bool)]
+            sets_here = unpacked(batch.column("tokens"), TOKEN_BYTES)
+            for tokens in sets_here:
+                # the larger of two similar sets shares 4/5 of its tokens, the smaller 8/9
+                size = len(tokens) - -(-4 * len(tokens) // 5) + 1
+                found.append(tokens[np.argsort(_ranked(tokens, order, common))[:size]])
+                near.append(np.arange(size) <= len(tokens) - -(-8 * len(tokens) // 9))
+            at = np.repeat(np.arange(len(sets_here)), [len(one) for one in found[1:]])
+            sizes = np.array([len(tokens) for tokens in sets_here])[at]
+            columns = [batch.column("set_id").take(pa.array(at)), pa.array(sizes), pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(near))]
+            yield pa.RecordBatch.from_arrays(columns, ["set_id", "size", "token", "near"])
+
+    return sets.select("set_id", "tokens").mapInArrow(cut, "set_id long, size long, token long, near boolean")
+
+
+def _common_tokens(sets: DataFrame) -> np.ndarray:
+    """Tokens that many sets have, sorted. At most COMMON_TOKENS, since each takes up more
+    than that share of the rows counted. They only shape the orders, so any choice is right."""
+    tokens = _first_tokens(sets, ORDERS[0], np.empty(0, np.uint64)).groupBy("token").count().checkpoint()
+    total = tokens.agg(F.sum("count")).first()[0] or 0
+    common = tokens.where(F.col("count") > max(COMMON_SETS, total // COMMON_TOKENS)).select("token").toArrow()
+    return np.sort(common["token"].to_numpy().view(np.uint64))
+
+
+def _spokes(sets: DataFrame, common: np.ndarray) -> DataFrame:
+    """Pairs of a set and the most ordinary one among those with the same first token."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                found = []
-                for tokens in unpacked(part.column("tokens"), TOKEN_BYTES):
-                    size = len(tokens) - -(-4 * len(tokens) // 5) + 1
-                    found.append(np.sort(mixed(tokens ^ order))[:size])
-                at = pa.array(np.repeat(np.arange(len(found)), [len(one) for one in found]))
-                values = pa.array(np.concatenate(found).view(np.int64))
-                yield pa.RecordBatch.from_arrays([part.column("set_id").take(at), part.column("component").take(at), values], ["set_id", "component", "token"])
+            sets_here = unpacked(batch.column("tokens"), TOKEN_BYTES)
+            for order in HUB_ORDERS:
+                keys = np.array([_ranked(tokens, order, common).min() for tokens in sets_here], np.uint64) ^ order
+                yield pa.RecordBatch.from_arrays([batch.column("set_id"), batch.column("rare"), pa.array(keys.view(np.int64))], ["set_id", "rare", "key"])
 
-    return cut
+    keys = sets.select("set_id", "rare", "tokens").mapInArrow(cut, "set_id long, rare double, key long").checkpoint()
+    hubs = keys.groupBy("key").agg(F.min(F.struct("rare", "set_id"))["set_id"].alias("b"))
+    return keys.join(hubs, "key").select(F.col("set_id").alias("a"), "b").where("a <> b").distinct()
 
 
-def _pairs(grouped: DataFrame, order: np.uint64) -> DataFrame:
-    """Pairs of sets from different components that share a first token under order."""
-    tokens = grouped.mapInArrow(_first_tokens(order), "set_id long, component long, token long")
-    several = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    tokens = tokens.join(several.select("token"), "token")
-    left = tokens.select("token", F.col("set_id").alias("a"), F.col("component").alias("of_a"))
-    right = tokens.select("token", F.col("set_id").alias("b"), F.col("component").alias("of_b"))
-    return left.join(right, "token").where("of_a < of_b").select("a", "b").distinct()
+def _pairs(sets: DataFrame, groups: DataFrame, order: np.uint64, common: np.ndarray) -> DataFrame:
+    """Pairs of sets from different groups that share a first token under order."""
+    tokens = _first_tokens(sets, order, common).join(groups, F.col("set_id") == F.col("node"), "left")
+    tokens = tokens.select("set_id", "size", "token", "near", F.coalesce("component", "set_id").alias("component")).checkpoint()
+    met_by = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("near").alias("any"))
+    tokens = tokens.join(met_by.where("low < high and any").select("token"), "token")
+    side = lambda name: tokens.select("token", F.col("set_id").alias(name), F.col("size").alias(f"size_{name}"), F.col("component").alias(f"of_{name}"), "near")
+    smaller, larger = side("a").where("near").drop("near"), side("b").drop("near")
+    pairs = smaller.join(larger, "token").where("size_a <= size_b and 5 * size_a >= 4 * size_b and of_a <> of_b")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def candidate_sets(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -134,13 +174,12 @@ def candidate_sets(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
         rows_out = []
         for doc_id, tokens, chosen, share in zip(rows["doc_id"].to_pylist(), sets, candidates, rare, strict=True):
             if not chosen:
-                rows_out.append((doc_id, len(tokens), None, None, None, None))
+                rows_out.append((doc_id, len(tokens), None, None, None))
                 continue
             set_id = mixed((tokens * powers(BASE, len(tokens))).sum(keepdims=True)).view(np.int64)[0]
-            hubs = [int(mixed(tokens ^ order).min().view(np.int64)) for order in HUB_ORDERS]
             short = np.unique(tokens & low).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES].tobytes()
-            rows_out.append((doc_id, len(tokens), int(set_id), float(share), hubs, short))
-        kinds = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(), "rare": pa.float64(), "hubs": pa.list_(pa.int64()), "tokens": pa.binary()}
+            rows_out.append((doc_id, len(tokens), int(set_id), float(share), short))
+        kinds = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(), "rare": pa.float64(), "tokens": pa.binary()}
         return pa.table([pa.array(values, kind) for values, kind in zip(zip(*rows_out, strict=True), kinds.values(), strict=True)], list(kinds))
 
     answers = chunks.applyInArrow(send, SENT).groupBy("bucket").applyInArrow(meet, SENT)
@@ -155,19 +194,14 @@ def join_similar(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     docs gives one row; ids may repeat or be null, and null ids never name a group.
     """
     documents = candidate_sets(docs, chunk_bytes).checkpoint()
-    sets = documents.where("set_id is not null").groupBy("set_id").agg(F.min("rare").alias("rare"), F.first("hubs").alias("hubs"), F.first("tokens").alias("tokens"))
-    keys = sets.select("set_id", "rare", F.posexplode("hubs").alias("order", "key"))
-    hubs = keys.groupBy("order", "key").agg(F.min(F.struct("rare", "set_id"))["set_id"].alias("b"))
-    spokes = keys.join(hubs, ["order", "key"]).select(F.col("set_id").alias("a"), "b").where("a <> b").distinct()
-    links = _linked(spokes, sets).checkpoint()
+    sets = documents.where("set_id is not null").groupBy("set_id").agg(F.min("rare").alias("rare"), F.first("tokens").alias("tokens")).checkpoint()
+    common = _common_tokens(sets)
+    links = _linked(_spokes(sets, common), sets)
     groups = connected_components(links)
-    grouped = sets.select("set_id", "tokens").join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "set_id", F.coalesce("component", "set_id").alias("component"), "tokens"
-    )
-    pairs = _pairs(grouped, ORDERS[0]).checkpoint()
+    pairs = _pairs(sets, groups, ORDERS[0], common).checkpoint()
     for order in ORDERS[1:]:
         near = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-        pairs = pairs.join(_pairs(grouped.join(near, "set_id"), order), ["a", "b"])
+        pairs = pairs.join(_pairs(sets.join(near, "set_id"), groups, order, common), ["a", "b"])
     more = _linked(pairs, sets).checkpoint()
     if not more.isEmpty():  # else the groups are whole already
         stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
