@@ -27,8 +27,8 @@ KEY_BYTES = 4
 TOKEN_BYTES = 5
 ORDERS = mixed(np.arange(101, 103, dtype=np.uint64))
 HUB_ORDERS = mixed(np.arange(201, 205, dtype=np.uint64))
-COMMON_SETS = 4
-COMMON_TOKENS = 100_000
+COMMON_SETS = 10
+COMMON_TOKENS = 1_000_000
 SENT = "bucket int, chunk int, keys binary"
 SETS = "doc_id long, n_shingles long, set_id long, rare double, tokens binary"
 
@@ -102,10 +102,17 @@ def _first_tokens(sets: DataFrame, order: np.uint64, common: np.ndarray) -> Data
 
 def _common_tokens(sets: DataFrame) -> np.ndarray:
     """Tokens that many sets have, sorted. At most COMMON_TOKENS, since each takes up more
-    than that share of the rows counted. They only shape the orders, so any choice is right."""
-    tokens = _first_tokens(sets, ORDERS[0], np.empty(0, np.uint64)).groupBy("token").count().checkpoint()
-    total = tokens.agg(F.sum("count")).first()[0] or 0
-    common = tokens.where(F.col("count") > max(COMMON_SETS, total // COMMON_TOKENS)).select("token").toArrow()
+    than that share of all. They only shape the orders, so any choice is right."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, counts = np.unique(np.concatenate(unpacked(batch.column("tokens"), TOKEN_BYTES)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts)], ["token", "n"])
+
+    total = sets.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
+    least = max(COMMON_SETS, total // TOKEN_BYTES // COMMON_TOKENS)
+    counted = sets.select("tokens").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    common = counted.where(F.col("n") > least).select("token").toArrow()
     return np.sort(common["token"].to_numpy().view(np.uint64))
 
 
