@@ -83,17 +83,26 @@ def feature_names(profile: str | FeatureProfile = "full", axes=AXES) -> list[str
     return get_profile(profile).features(axes)
 
 
+def _is_constant(axis: str) -> Column:
+    return F.min(F.col(axis)) == F.max(F.col(axis))
+
+
 def _stat(stat: str, axis: str, n: Column, variance: str, normalize: bool) -> Column:
     v = F.col(axis)
     if stat == "mean":
         return F.avg(v)
+    # Merging partial moments leaves a rounding remainder, so equal readings are
+    # recognised by their range, not by a variance of exactly 0.
+    constant = _is_constant(axis)
     if stat == "var":
-        return F.var_pop(v) if variance == "pop" else F.var_samp(v)
+        if variance == "pop":
+            return F.when(constant, 0.0).otherwise(F.var_pop(v))
+        return F.when(constant & (n > 1), 0.0).otherwise(F.var_samp(v))
     if stat == "skew":
-        return F.skewness(v) if normalize else n * F.skewness(v)
+        return F.when(~constant, F.skewness(v) if normalize else n * F.skewness(v))
     if stat == "kurt":
         k = F.kurtosis(v) + F.lit(3.0)
-        return k if normalize else n * k
+        return F.when(~constant, k if normalize else n * k)
     raise ValueError(f"unknown statistic {stat!r}")
 
 
@@ -112,7 +121,9 @@ def moment_aggregates(profile: str | FeatureProfile = "full", axes=AXES,
     for stat in prof.stats:
         if stat == "cov":
             for a, b in _pairs(axes):
-                cols.append(F.covar_pop(F.col(a), F.col(b)).alias(f"cov_{a}{b}"))
+                constant = _is_constant(a) | _is_constant(b)
+                covariance = F.when(constant, 0.0).otherwise(F.covar_pop(F.col(a), F.col(b)))
+                cols.append(covariance.alias(f"cov_{a}{b}"))
         else:
             for a in axes:
                 cols.append(_stat(stat, a, n, prof.variance, normalize).alias(f"{stat}_{a}"))

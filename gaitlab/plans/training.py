@@ -124,22 +124,15 @@ def run_holdout(spark: SparkSession, examples: DataFrame, labels: list[str], kin
     return Holdout(examples, train, test, scaler, model, predictions)
 
 
-_HOLDOUTS: dict[tuple, Holdout] = {}
-
-
 def holdout_for(spark: SparkSession, data_dir: str, profile: str = "full", kind: str = "mlp",
                 seed: int = L.SEED, max_iter: int = MAX_ITER) -> Holdout:
-    """The train/test run of a data folder, fitted once per session and reused by the
-    reports that describe it (predictions, confusion counts, per-user accuracy)."""
+    """The train/test run of a data folder, as its tables are now."""
     get_profile(profile)
     L.check_classifier(kind)
-    key = (spark.sparkContext.applicationId, data_dir, profile, kind, seed, max_iter)
-    if key not in _HOLDOUTS:
-        acc, gyr = read_sensor_tables(spark, data_dir)
-        _, examples = prepare_examples(spark, acc, gyr, profile)
-        labels = L.vocabulary_from_table(read_table(spark, data_dir, VOCAB_TABLE))
-        _HOLDOUTS[key] = run_holdout(spark, examples, labels, kind, profile, seed, max_iter)
-    return _HOLDOUTS[key]
+    acc, gyr = read_sensor_tables(spark, data_dir)
+    _, examples = prepare_examples(spark, acc, gyr, profile)
+    labels = L.vocabulary_from_table(read_table(spark, data_dir, VOCAB_TABLE))
+    return run_holdout(spark, examples, labels, kind, profile, seed, max_iter)
 
 
 # ---------------------------------------------------------------- the training job
@@ -371,20 +364,14 @@ def evaluate_model(spark: SparkSession, acc: DataFrame, gyr: DataFrame, model_pa
     ).withColumn("accuracy", F.col("correct") / F.col("examples"))
 
 
-_SAVED: dict[tuple, str] = {}
-
-
 def saved_model_for(spark: SparkSession, data_dir: str, profile: str = "full",
                     kind: str = "mlp") -> str:
     """Path of a model trained on a data folder's recordings and saved under the
-    checkpoint root; trained and saved once per session."""
-    key = (spark.sparkContext.applicationId, data_dir, profile, kind)
-    if key not in _SAVED:
-        run = holdout_for(spark, data_dir, profile, kind)
-        path = scratch_path(spark, f"saved-model-{profile}-{kind}")
-        L.save_model(spark, run.model, path)
-        _SAVED[key] = path
-    return _SAVED[key]
+    checkpoint root."""
+    run = holdout_for(spark, data_dir, profile, kind)
+    path = scratch_path(spark, f"saved-model-{profile}-{kind}")
+    L.save_model(spark, run.model, path)
+    return path
 
 
 def score_recordings(spark: SparkSession, data_dir: str, model_path: str | None = None,

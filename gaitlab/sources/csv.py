@@ -64,6 +64,7 @@ def write_sensor_csv(readings: DataFrame, path: str, with_sensor: bool = False,
     header = CSV_HEADER + ([SENSOR_HEADER] if with_sensor else [])
     out = readings.select(*[F.col(c) for c in names]).toDF(*header)
     (out.write.mode(mode).option("header", True).option("encoding", "UTF-8")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", "").csv(path))
 
 

@@ -29,7 +29,7 @@ from gaitlab.schema import READING_COLUMNS
 
 FIELD_COUNT = 11
 INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 HEADER_FIRST_FIELD = "Index"
 
 # Decoded columns of a tagged line, in field order.

@@ -29,12 +29,15 @@ from gaitlab.functions.moments import get_profile, moment_aggregates
 from gaitlab.functions.scalars import has_all_axes, subject_full
 from gaitlab.operators.windows import complete_features, feature_array, fused_columns
 from gaitlab.schema import ACC, AXES, GYR, SENSOR_PREFIX, SENSORS
-from gaitlab.sources.feed import decode_lines
+from gaitlab.sources.feed import check_lines, decode_lines
 
 WINDOW = "10 seconds"
 SLIDE = "5 seconds"
 DELAY = "10 seconds"
 LIVE_KEYS = ["user_id", "device", "gt"]
+# Arrival times from the year 2200 on are in another unit than milliseconds. One such
+# line would overflow a timestamp or push the watermark past all lines to come.
+LATEST_ARRIVAL_MS = 7_258_118_400_000
 
 
 def used_lines(lines: DataFrame, keep: Sequence[str] = ("line_no",),
@@ -50,7 +53,8 @@ def used_lines(lines: DataFrame, keep: Sequence[str] = ("line_no",),
     decoded = decode_lines(lines, keep=keep)
     used = decoded.where(F.col("sensor").isin(*SENSORS) & has_all_axes())
     if event_time == "arrival":
-        ts = F.timestamp_millis(F.col("arrival_ms"))
+        used = used.where(_in_time_range())
+        ts = F.when(_in_time_range(), F.timestamp_millis(F.col("arrival_ms")))
     elif event_time == "received":
         ts = F.col("received_at").cast("timestamp")
     else:
@@ -58,6 +62,21 @@ def used_lines(lines: DataFrame, keep: Sequence[str] = ("line_no",),
     return used.withColumn("event_time", ts)
 
 
+def _in_time_range() -> Column:
+    return F.col("arrival_ms").between(0, LATEST_ARRIVAL_MS - 1)
+
+
+def quarantined_lines(lines: DataFrame, keep: Sequence[str] = ("line_no",)) -> DataFrame:
+    """The lines that live jobs leave out as unreadable, with the reason.
+
+    Reasons are those of the line check, without headers, and ``time_range`` for an
+    arrival time that is not in milliseconds. Write this stream beside the live job.
+    """
+    checked = check_lines(lines, keep=tuple(keep))
+    reason = F.coalesce("reason", F.when(~_in_time_range(), "time_range"))
+    return checked.select(*keep, "value", reason.alias("reason")).where("reason <> 'header'")
+
+
 def sliding_groups(used: DataFrame, keys: Sequence[str], window: str = WINDOW,
                    slide: str = SLIDE, delay: str = DELAY):
     """Group lines by sliding event-time window and keys, behind a watermark."""
