@@ -106,7 +106,7 @@ def _common_tokens(sets: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, counts = np.unique(np.concatenate(unpacked(batch.column("tokens"), TOKEN_BYTES)), return_counts=True)
+            tokens, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *unpacked(batch.column("tokens"), TOKEN_BYTES)]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts)], ["token", "n"])
 
     total = sets.agg(F.sum(F.octet_length("tokens"))).first()[0] or 0
