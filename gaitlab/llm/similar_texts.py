@@ -116,20 +116,22 @@ def _common_tokens(sets: DataFrame) -> np.ndarray:
     return np.sort(common["token"].to_numpy().view(np.uint64))
 
 
-def _spokes(sets: DataFrame) -> DataFrame:
+def _spokes(sets: DataFrame, common: np.ndarray) -> DataFrame:
     """Pairs of a set and the most ordinary one among those with the same first token.
 
-    The orders are purely random here: what a group of copies shares is common.
+    The orders are purely random here: what a group of copies shares is common. Its
+    centre is the set with the smallest share of other tokens.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets_here = unpacked(batch.column("tokens"), TOKEN_BYTES)
+            rare = pa.array([1 - float(contains(common, tokens).mean()) for tokens in sets_here], pa.float64())
             for order in HUB_ORDERS:
                 keys = np.array([mixed(tokens ^ order).min() for tokens in sets_here], np.uint64)
-                yield pa.RecordBatch.from_arrays([batch.column("set_id"), batch.column("rare"), pa.array(keys.view(np.int64))], ["set_id", "rare", "key"])
+                yield pa.RecordBatch.from_arrays([batch.column("set_id"), rare, pa.array(keys.view(np.int64))], ["set_id", "rare", "key"])
 
-    keys = sets.select("set_id", "rare", "tokens").mapInArrow(cut, "set_id long, rare double, key long").checkpoint()
+    keys = sets.select("set_id", "tokens").mapInArrow(cut, "set_id long, rare double, key long").checkpoint()
     hubs = keys.groupBy("key").agg(F.min(F.struct("rare", "set_id"))["set_id"].alias("b"))
     return keys.join(hubs, "key").select(F.col("set_id").alias("a"), "b").where("a <> b").distinct()
 
@@ -206,7 +208,7 @@ def join_similar(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     documents = candidate_sets(docs, chunk_bytes).checkpoint()
     sets = documents.where("set_id is not null").groupBy("set_id").agg(F.min("rare").alias("rare"), F.first("tokens").alias("tokens")).checkpoint()
     common = _common_tokens(sets)
-    links = _linked(_spokes(sets), sets)
+    links = _linked(_spokes(sets, common), sets)
     groups = connected_components(links)
     pairs = _pairs(sets, groups, ORDERS[0], common).checkpoint()
     for order in ORDERS[1:]:
