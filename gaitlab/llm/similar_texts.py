@@ -77,27 +77,40 @@ def _ranked(tokens: np.ndarray, order: np.uint64, common: np.ndarray) -> np.ndar
     return (mixed(tokens ^ order) >> np.uint64(1)) | (contains(common, tokens).astype(np.uint64) << np.uint64(63))
 
 
+def _size_class(sizes: np.ndarray) -> np.ndarray:
+    """Sizes within a tenth of each other mostly fall into one class."""
+    return np.floor(np.log(np.maximum(sizes, 1)) / np.log(1.1)).astype(np.int64)
+
+
 def _first_tokens(sets: DataFrame, order: np.uint64, common: np.ndarray) -> DataFrame:
-    """The first tokens of each set: set_id, size, token and near.
+    """Where each set can meet a similar one: set_id, size, place, smaller and key.
 
-    Two similar sets share one of these tokens, and it is near in the smaller set.
+    Two sets of n and m tokens are similar if they share 4/9 of n + m. So the first
+    token that they share stands near the start of both, the nearer the closer their
+    sizes are. The key is that token with the size class of the smaller set: a larger
+    set looks only into the classes that its token's place still allows.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, near = [np.empty(0, np.uint64)], [np.empty(0, bool)]
-            sets_here = unpacked(batch.column("tokens"), TOKEN_BYTES)
-            for tokens in sets_here:
-                # the larger of two similar sets shares 4/5 of its tokens, the smaller 8/9
-                size = len(tokens) - -(-4 * len(tokens) // 5) + 1
-                found.append(tokens[np.argsort(_ranked(tokens, order, common))[:size]])
-                near.append(np.arange(size) <= len(tokens) - -(-8 * len(tokens) // 9))
-            at = np.repeat(np.arange(len(sets_here)), [len(one) for one in found[1:]])
-            sizes = np.array([len(tokens) for tokens in sets_here])[at]
-            columns = [batch.column("set_id").take(pa.array(at)), pa.array(sizes), pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(near))]
-            yield pa.RecordBatch.from_arrays(columns, ["set_id", "size", "token", "near"])
-
-    return sets.select("set_id", "tokens").mapInArrow(cut, "set_id long, size long, token long, near boolean")
+            rows = [np.empty((5, 0), np.int64)]
+            for at, tokens in enumerate(unpacked(batch.column("tokens"), TOKEN_BYTES)):
+                size = len(tokens)
+                place = np.arange(size - -(-4 * size // 5) + 1)
+                first = tokens[np.argsort(_ranked(tokens, order, common))[: len(place)]].view(np.int64) << 8
+                near = first[: size // 9 + 1] | _size_class(np.array([size]))
+                rows.append(np.stack([np.full(len(near), at), np.full(len(near), size), place[: len(near)], np.ones_like(near), near]))
+                least, most = -(-4 * size // 5), np.minimum(size, (5 * size - 9 * place) // 4)
+                low, high = _size_class(np.array([least]))[0], _size_class(most)
+                for step in range(int(high[0] - low) + 1):
+                    open_ = (most >= least) & (low + step <= high)
+                    keys = first[open_] | (low + step)
+                    rows.append(np.stack([np.full(len(keys), at), np.full(len(keys), size), place[open_], np.zeros_like(keys), keys]))
+            at, size, place, smaller, key = np.concatenate(rows, axis=1)
+            columns = [batch.column("set_id").take(pa.array(at)), pa.array(size), pa.array(place), pa.array(smaller.astype(bool)), pa.array(key)]
+            yield pa.RecordBatch.from_arrays(columns, ["set_id", "size", "place", "smaller", "key"])
+
+    return sets.select("set_id", "tokens").mapInArrow(cut, "set_id long, size long, place long, smaller boolean, key long")
 
 
 def _common_tokens(sets: DataFrame) -> np.ndarray:
@@ -120,31 +133,32 @@ def _spokes(sets: DataFrame, common: np.ndarray) -> DataFrame:
     """Pairs of a set and the most ordinary one among those with the same first token.
 
     The orders are purely random here: what a group of copies shares is common. Its
-    centre is the set with the smallest share of other tokens.
+    centre is the set with the smallest share of other tokens, the largest such one.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets_here = unpacked(batch.column("tokens"), TOKEN_BYTES)
             rare = pa.array([1 - float(contains(common, tokens).mean()) for tokens in sets_here], pa.float64())
+            size = pa.array([len(tokens) for tokens in sets_here], pa.int64())
             for order in HUB_ORDERS:
                 keys = np.array([mixed(tokens ^ order).min() for tokens in sets_here], np.uint64)
-                yield pa.RecordBatch.from_arrays([batch.column("set_id"), rare, pa.array(keys.view(np.int64))], ["set_id", "rare", "key"])
+                yield pa.RecordBatch.from_arrays([batch.column("set_id"), rare, size, pa.array(keys.view(np.int64))], ["set_id", "rare", "size", "key"])
 
-    keys = sets.select("set_id", "tokens").mapInArrow(cut, "set_id long, rare double, key long").checkpoint()
-    hubs = keys.groupBy("key").agg(F.min(F.struct("rare", "set_id"))["set_id"].alias("b"))
+    keys = sets.select("set_id", "tokens").mapInArrow(cut, "set_id long, rare double, size long, key long").checkpoint()
+    hubs = keys.groupBy("key").agg(F.min(F.struct("rare", -F.col("size"), "set_id"))["set_id"].alias("b"))
     return keys.join(hubs, "key").select(F.col("set_id").alias("a"), "b").where("a <> b").distinct()
 
 
 def _pairs(sets: DataFrame, groups: DataFrame, order: np.uint64, common: np.ndarray) -> DataFrame:
-    """Pairs of sets from different groups that share a first token under order."""
+    """Pairs of sets from different groups whose first shared token under order lets them be similar."""
     tokens = _first_tokens(sets, order, common).join(groups, F.col("set_id") == F.col("node"), "left")
-    tokens = tokens.select("set_id", "size", "token", "near", F.coalesce("component", "set_id").alias("component")).checkpoint()
-    met_by = tokens.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("near").alias("any"))
-    tokens = tokens.join(met_by.where("low < high and any").select("token"), "token")
-    side = lambda name: tokens.select("token", F.col("set_id").alias(name), F.col("size").alias(f"size_{name}"), F.col("component").alias(f"of_{name}"), "near")
-    smaller, larger = side("a").where("near").drop("near"), side("b").drop("near")
-    pairs = smaller.join(larger, "token").where("size_a <= size_b and 5 * size_a >= 4 * size_b and of_a <> of_b")
+    tokens = tokens.select("set_id", "size", "place", "smaller", "key", F.coalesce("component", "set_id").alias("component")).checkpoint()
+    met_by = tokens.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("smaller").alias("any"), F.min("smaller").alias("all"))
+    tokens = tokens.join(met_by.where("low < high and any and not all").select("key"), "key")
+    side = lambda name: [F.col("set_id").alias(name), F.col("size").alias(f"size_{name}"), F.col("place").alias(f"place_{name}"), F.col("component").alias(f"of_{name}")]
+    pairs = tokens.where("smaller").select("key", *side("a")).join(tokens.where("not smaller").select("key", *side("b")), "key")
+    pairs = pairs.where("size_a <= size_b and of_a <> of_b and 9 * least(size_a - place_a, size_b - place_b) >= 4 * (size_a + size_b)")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
