@@ -13,9 +13,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session's ``spark.checkpoint.dir`` setting (or the directory
-    set with ``SparkContext.setCheckpointDir``); when neither is set, a folder
-    below ``spark.sql.warehouse.dir``. Jobs that cut lineage or keep streaming
-    state write below it, so every executor can reach the files.
+    set with ``SparkContext.setCheckpointDir``). Jobs that cut lineage or keep
+    streaming state write below it, so every executor can reach the files. When
+    neither is set, local sessions use a folder below ``spark.sql.warehouse.dir``,
+    and sessions on a cluster fail, since that folder may lie on one machine.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None)
@@ -27,8 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
-        # Without a named checkpoint folder, fall back to one below the SQL
-        # warehouse, which a cluster keeps on shared storage as well.
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"
     return root.rstrip("/")

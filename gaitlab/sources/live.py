@@ -45,3 +45,21 @@ def parquet_lines(spark: SparkSession, folder: str, files_per_batch: int | None
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
+
+
+def order_file_times(spark: SparkSession, folder: str) -> None:
+    """Give the part files of ``folder`` modification times in the order of their names.
+
+    A file stream takes the oldest files first, while parallel tasks finish in any
+    order. Times are one second apart and end at the latest one found. HDFS and local
+    or mounted disks keep them; object stores ignore the change, so there a stream has
+    to read the whole folder in one batch.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted((f for f in fs.listStatus(path) if f.getPath().getName().startswith("part-")),
+                   key=lambda f: f.getPath().getName())
+    latest = max((f.getModificationTime() for f in parts), default=0)
+    for back, part in enumerate(reversed(parts)):
+        fs.setTimes(part.getPath(), latest - 1000 * back, -1)

@@ -170,3 +170,37 @@ def test_csv_reader_fails_or_drops_malformed_rows(spark, scratch):
     assert C.read_sensor_csv(spark, path, on_malformed="drop").select("user_id").count() == 1
     with pytest.raises(Exception):
         C.read_sensor_csv(spark, path).count()
+
+
+def test_merged_feed_streams_in_time_order(spark, sf001, scratch):
+    from gaitlab.plans import recordings as RC
+
+    feed, out = os.path.join(scratch, "ordered"), os.path.join(scratch, "batches")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        RC.merge_recordings(spark, sf001, feed)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(name for name in os.listdir(feed) if name.startswith("part-"))
+    assert len(parts) >= 4
+    lines = spark.readStream.schema("value string").option("maxFilesPerTrigger", 1).text(feed)
+    seen = []
+
+    def note(batch, _):
+        times = batch.where(~F.col("value").startswith("Index,")).select(F.split("value", ",")[1].cast("long").alias("t"))
+        seen.append(tuple(times.agg(F.min("t"), F.max("t")).first()))
+
+    lines.writeStream.foreachBatch(note).option("checkpointLocation", out).trigger(availableNow=True).start().awaitTermination()
+    assert len(seen) == len(parts)
+    assert all(before[1] <= after[0] for before, after in zip(seen, seen[1:], strict=False))
+
+
+def test_cluster_sessions_need_a_named_checkpoint_folder():
+    from types import SimpleNamespace
+
+    from gaitlab.session import checkpoint_root
+
+    context = SimpleNamespace(master="yarn", getConf=dict, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get={}.__getitem__))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
