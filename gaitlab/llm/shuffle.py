@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 from gaitlab.llm.tables import parts_for, read_table, text_size
 
 BUCKET_BYTES = 32 << 20
+BROADCAST_BUCKETS = 1_000_000
 
 
 def _fisher_yates(seed: int):
@@ -54,6 +55,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
         F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"),
         F.sum("count").over(Window.partitionBy()).alias("_total"),
     )
+    if buckets <= BROADCAST_BUCKETS:  # else the texts are shuffled once more to meet the starts
+        starts = F.broadcast(starts)
     schema = StructType([f for f in scattered.schema if f.name != "_tie"] + [StructField("_place", LongType())])
     permuted = scattered.groupBy("_bucket").applyInArrow(_fisher_yates(seed), schema)
     at = F.col("_start") + F.col("_place")
