@@ -101,7 +101,7 @@ def redact_secrets(docs: DataFrame, ledger: DataFrame, version: str = RULES_VERS
     Overlapping spans are replaced together, under the kind of the first. ledger is
     read twice, so pass a checkpointed or written table.
     """
-    known = ledger.where((F.col("rules") == version) & (F.size("found") > 0)).select(F.col("blob").alias("_blob"), "found")
+    known = ledger.where((F.col("rules") == version) & (F.size("found") > 0)).select(F.col("blob").alias("_blob"), F.col("found").alias("_found"))
     start = F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at"))
 
     def step(done: Column, span: Column) -> Column:
@@ -114,7 +114,7 @@ def redact_secrets(docs: DataFrame, ledger: DataFrame, version: str = RULES_VERS
 
     rest = lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"].cast("int") + 1, F.length("text")))
     joined = docs.withColumn("_blob", address(F.col("text"))).join(small_or_shuffled(known), "_blob", "left")
-    clean = F.when(F.col("found").isNull(), F.col("text")).otherwise(F.aggregate("found", start, step, rest))
+    clean = F.when(F.col("_found").isNull(), F.col("text")).otherwise(F.aggregate("_found", start, step, rest))
     return joined.withColumn("text", clean).select(docs.columns)
 
 
