@@ -17,7 +17,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.feature import IndexToString, MinMaxScaler, MinMaxScalerModel, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -34,9 +34,9 @@ SEED = 1234
 TRAIN_SHARE = 0.7
 
 
-def check_classifier(kind: str) -> str:
+def check_classifier(kind: str | Estimator) -> str | Estimator:
     """Reject an unknown classifier kind before any job starts."""
-    if kind not in CLASSIFIERS:
+    if not isinstance(kind, Estimator) and kind not in CLASSIFIERS:
         raise ValueError(f"unknown classifier {kind!r}; expected one of {list(CLASSIFIERS)}")
     return kind
 
@@ -143,11 +143,14 @@ def hash_split(examples: DataFrame, keys: Sequence[str], seed: int = SEED,
 # ---------------------------------------------------------------- classifiers
 
 
-def classifier(kind: str, n_features: int, n_labels: int, seed: int = SEED,
+def classifier(kind: str | Estimator, n_features: int, n_labels: int, seed: int = SEED,
                max_iter: int = 1000, block_size: int = 128):
     """A decision tree (gini, depth 5, 32 bins) or a perceptron with layers
-    (features, 60, labels), both seeded."""
+    (features, 60, labels), both seeded; or the caller's own ``pyspark.ml`` classifier."""
     check_classifier(kind)
+    if isinstance(kind, Estimator):
+        return kind.copy({kind.featuresCol: "scaled_features", kind.labelCol: "label",
+                          kind.predictionCol: "prediction"})
     if kind == "dt":
         return DecisionTreeClassifier(
             featuresCol="scaled_features", labelCol="label", predictionCol="prediction",
@@ -166,11 +169,12 @@ class TrainedModel:
     profile: str
     normalize: bool = False
     window_ms: int = WINDOW_MS
+    features: Sequence[str] | None = None  # names of the caller's own statistics
 
     def layout(self) -> dict:
         return {
             "profile": self.profile,
-            "features": feature_layout(self.profile),
+            "features": list(self.features or feature_layout(self.profile)),
             "normalize": self.normalize,
             "window_ms": self.window_ms,
             "labels": self.labels,
@@ -186,15 +190,21 @@ def feature_layout(profile: str) -> list[str]:
     return fused_columns(profile)
 
 
-def fit_model(train: DataFrame, scaler: MinMaxScalerModel, labels: Sequence[str], kind: str,
-              profile: str, seed: int = SEED, max_iter: int = 1000) -> TrainedModel:
-    """Fit the classifier on indexed, scaled training examples."""
-    n_features = len(feature_layout(profile))
+def fit_model(train: DataFrame, scaler: MinMaxScalerModel, labels: Sequence[str],
+              kind: str | Estimator, profile: str, seed: int = SEED, max_iter: int = 1000,
+              features: Sequence[str] | None = None) -> TrainedModel:
+    """Fit the classifier on indexed, scaled training examples.
+
+    ``features`` names the caller's own statistics where the examples hold those
+    instead of a built-in profile; ``profile`` is then a name of the caller's choice.
+    """
+    n_features = len(features or feature_layout(profile))
     indexed = label_indexer(labels).transform(train)
     clf = classifier(kind, n_features, len(labels), seed, max_iter)
     fitted = Pipeline(stages=[scaler, clf]).fit(indexed)
     pipeline = PipelineModel(stages=[*fitted.stages, label_decoder(labels)])
-    return TrainedModel(pipeline, list(labels), get_profile(profile).name)
+    return TrainedModel(pipeline, list(labels), profile if features else get_profile(profile).name,
+                        features=features)
 
 
 # ---------------------------------------------------------------- persistence
@@ -211,11 +221,18 @@ def save_model(spark: SparkSession, model: TrainedModel, model_path: str) -> Non
     record.coalesce(1).write.mode("overwrite").text(_layout_path(model_path))
 
 
-def load_model(spark: SparkSession, model_path: str, expect_profile: str | None = None) -> TrainedModel:
-    """Load a saved model; a model of another feature profile is rejected before scoring."""
+def load_model(spark: SparkSession, model_path: str, expect_profile: str | None = None,
+               window_ms: int = WINDOW_MS) -> TrainedModel:
+    """Load a saved model; one of another feature profile or window length is rejected.
+
+    Skew and kurtosis sums grow with the window, so a model reads windows of its own length only.
+    """
     pipeline = PipelineModel.load(model_path)
     text = spark.read.text(_layout_path(model_path)).first()["value"]
     layout = json.loads(text)
+    if layout["window_ms"] != window_ms:
+        raise ValueError(
+            f"model at {model_path} was trained on windows of {layout['window_ms']} ms, not {window_ms} ms")
     if expect_profile is not None:
         want = get_profile(expect_profile).name
         if layout["profile"] != want or layout["features"] != feature_layout(want):
@@ -223,7 +240,7 @@ def load_model(spark: SparkSession, model_path: str, expect_profile: str | None
                 f"model at {model_path} was trained on the {layout['profile']!r} feature "
                 f"profile, not {want!r}")
     return TrainedModel(pipeline, layout["labels"], layout["profile"], layout["normalize"],
-                        layout["window_ms"])
+                        layout["window_ms"], layout["features"])
 
 
 def scaled_array(df: DataFrame, col: str = "scaled_features") -> DataFrame:

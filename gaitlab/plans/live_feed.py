@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaitlab.operators.sequence import running_max_before
 from gaitlab.schema import SLIDE_MS, WINDOW_MS
+from gaitlab.session import ensure_checkpoint_dir
 from gaitlab.sources.tables import FEED_TABLE, read_table
 from gaitlab.streaming.live import used_lines
 
@@ -21,8 +22,10 @@ def late_lines(used: DataFrame, window_ms: int = WINDOW_MS, slide_ms: int = SLID
     late when its last window, starting at ``floor(t / slide) * slide``, ends at
     or before the watermark ``M - delay``. ``lateness_ms`` is ``M - t``.
     """
-    with_m = running_max_before(used.select("line_no", "sensor", "user_id", "device", "arrival_ms"),
-                                "line_no", "arrival_ms", "_m")
+    ensure_checkpoint_dir(used.sparkSession)
+    # decoded once, read by both steps of the running maximum
+    times = used.select("line_no", "sensor", "user_id", "device", "arrival_ms").checkpoint()
+    with_m = running_max_before(times, "line_no", "arrival_ms", "_m")
     last_end = F.col("arrival_ms") - F.pmod("arrival_ms", F.lit(slide_ms)) + F.lit(window_ms)
     return with_m.where(F.col("_m").isNotNull() & (last_end <= F.col("_m") - F.lit(delay_ms))).select(
         "line_no", "sensor", "user_id", "device", "arrival_ms",

@@ -138,12 +138,12 @@ def holdout_for(spark: SparkSession, data_dir: str, profile: str = "full", kind:
 # ---------------------------------------------------------------- the training job
 
 
-def train_activity_model(spark: SparkSession, acc_path: str, gyr_path: str, model_path: str,
-                         vocab_path: str, profile: str = "full", classifier: str = "mlp",
-                         seed: int = L.SEED, max_iter: int = MAX_ITER,
-                         scaler_fit: str = "all", split: str = "random",
-                         fmt: str = "parquet", verbose: bool = True) -> DataFrame:
-    """Sensor tables to a saved, evaluated activity classifier.
+def train_on_readings(spark: SparkSession, acc: DataFrame, gyr: DataFrame, model_path: str,
+                      vocab_path: str, profile: str = "full", classifier: str = "mlp",
+                      seed: int = L.SEED, max_iter: int = MAX_ITER,
+                      scaler_fit: str = "all", split: str = "random",
+                      verbose: bool = True) -> DataFrame:
+    """Readings of both sensors to a saved, evaluated activity classifier.
 
     Reuses the vocabulary saved at ``vocab_path`` (a ``label_index, activity``
     table) or fits one and saves it there. Overwrites the model at
@@ -152,16 +152,12 @@ def train_activity_model(spark: SparkSession, acc_path: str, gyr_path: str, mode
     dropped_windows, train_examples, test_examples, accuracy.
 
     ``scaler_fit`` and ``split`` are passed to :func:`run_holdout` and
-    :func:`split_examples_by`; ``fmt`` is ``"parquet"`` or ``"csv"`` (headed
-    recording files). Unknown choices are rejected before any work.
+    :func:`split_examples_by`; ``classifier`` may be any ``pyspark.ml`` classifier.
+    Unknown choices are rejected before any work.
     """
     get_profile(profile)
     L.check_classifier(classifier)
     check_options(scaler_fit, split)
-    if fmt not in RECORDING_FORMATS:
-        raise ValueError(f"unknown recording format {fmt!r}; expected one of {list(RECORDING_FORMATS)}")
-    acc = read_recordings(spark, acc_path, fmt)
-    gyr = read_recordings(spark, gyr_path, fmt)
     fused, examples = prepare_examples(spark, acc, gyr, profile)
     cols = W.fused_columns(profile)
     dropped = fused.where(~W.complete_features(cols)).count()
@@ -191,11 +187,30 @@ def train_activity_model(spark: SparkSession, acc_path: str, gyr_path: str, mode
         "test_examples bigint, accuracy double")
 
 
+def train_activity_model(spark: SparkSession, acc_path: str, gyr_path: str, model_path: str,
+                         vocab_path: str, profile: str = "full", classifier: str = "mlp",
+                         fmt: str = "parquet", **choices) -> DataFrame:
+    """Recordings to a saved, evaluated activity classifier.
+
+    ``fmt`` is ``"parquet"``, ``"csv"`` (headed recording files) or ``"text"`` (fields by
+    position, no header). The other choices are those of :func:`train_on_readings`.
+    Unknown ones are rejected before any work.
+    """
+    get_profile(profile)
+    L.check_classifier(classifier)
+    check_options(choices.get("scaler_fit", "all"), choices.get("split", "random"))
+    if fmt not in RECORDING_FORMATS:
+        raise ValueError(f"unknown recording format {fmt!r}; expected one of {list(RECORDING_FORMATS)}")
+    return train_on_readings(spark, read_recordings(spark, acc_path, fmt),
+                             read_recordings(spark, gyr_path, fmt), model_path, vocab_path,
+                             profile, classifier, **choices)
+
+
 def _train_job(spark: SparkSession, data_dir: str, profile: str, kind: str) -> DataFrame:
     return train_activity_model(
         spark, table_path(data_dir, "acc_readings"), table_path(data_dir, "gyr_readings"),
         scratch_path(spark, f"model-{profile}-{kind}"), table_path(data_dir, VOCAB_TABLE),
-        profile, kind)
+        profile=profile, classifier=kind)
 
 
 def train_activity_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +266,8 @@ def scaler_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every example's features rescaled to [0, 1] by the ranges over all examples."""
-    examples = _examples(spark, data_dir)
+    # read twice, by the fit and by the scaling
+    _, examples = prepare_examples(spark, *read_sensor_tables(spark, data_dir), "full")
     scaled = L.fit_scaler(examples).transform(examples)
     return L.scaled_array(scaled).select(*WINDOW_KEYS, "scaled")
 

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaitlab.schema import CSV_HEADER, READING_COLUMNS, READING_SCHEMA, SENSOR_HEADER
-from gaitlab.sources.feed import check_lines
+from gaitlab.sources.feed import DECIMAL_PATTERN, HEADER_FIRST_FIELD, INTEGER_PATTERN
+
+# Text comes back as it was: quotes are doubled, backslashes and outer spaces are kept.
+EXACT_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+FILE_RECORDS = 5_000_000  # a file whose text may hold line breaks is read by one task
 
 
 def _header_schema(with_sensor: bool) -> T.StructType:
@@ -26,9 +30,12 @@ def _header_schema(with_sensor: bool) -> T.StructType:
 
 
 def read_sensor_csv(spark: SparkSession, path: str, with_sensor: bool = False,
-                    on_malformed: str = "fail") -> DataFrame:
+                    on_malformed: str = "fail", line_breaks: bool = True) -> DataFrame:
     """Read headed recording CSV files into typed reading columns.
 
+    Quoted text may hold line breaks, so one task reads each file whole. For files too
+    large for that, ``line_breaks=False`` lets many tasks share a file without such text.
+
     ``on_malformed`` is ``"fail"`` (default: a bad number or short line fails the
     job) or ``"drop"``. An empty ``gt`` reads back as NULL, which every job
     treats as unlabelled.
@@ -41,6 +48,8 @@ def read_sensor_csv(spark: SparkSession, path: str, with_sensor: bool = False,
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", mode)
+        .option("multiLine", line_breaks)
+        .options(**EXACT_TEXT)
         .csv(path)
     )
     names = READING_COLUMNS + (["sensor"] if with_sensor else [])
@@ -63,26 +72,42 @@ def write_sensor_csv(readings: DataFrame, path: str, with_sensor: bool = False,
     names = READING_COLUMNS + (["sensor"] if with_sensor else [])
     header = CSV_HEADER + ([SENSOR_HEADER] if with_sensor else [])
     out = readings.select(*[F.col(c) for c in names]).toDF(*header)
-    (out.write.mode(mode).option("header", True).option("encoding", "UTF-8")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("emptyValue", "").csv(path))
+    _write(out, path, mode, header=True)
+
+
+def _write(rows: DataFrame, path: str, mode: str, header: bool) -> None:
+    (rows.write.mode(mode).option("header", header).option("encoding", "UTF-8")
+     .option("maxRecordsPerFile", FILE_RECORDS).option("emptyValue", "").options(**EXACT_TEXT).csv(path))
+
+
+def write_sensor_lines(readings: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write readings as comma-separated text without a header, in the order of READING_COLUMNS."""
+    _write(readings.select(*READING_COLUMNS), path, mode, header=False)
 
 
-def read_sensor_lines(spark: SparkSession, path: str, on_malformed: str = "fail") -> DataFrame:
+def read_sensor_lines(spark: SparkSession, path: str, on_malformed: str = "fail",
+                      line_breaks: bool = True) -> DataFrame:
     """Read headerless comma-separated recording text by position (10 fields per line).
 
-    Header lines anywhere in the files are dropped. A malformed line fails the
-    job by default; ``on_malformed="drop"`` leaves it out instead.
+    Header lines anywhere in the files are dropped, and empty fields are NULL. A
+    malformed line fails the job by default; ``on_malformed="drop"`` leaves it out
+    instead. ``line_breaks`` is that of :func:`read_sensor_csv`.
     """
     if on_malformed not in ("fail", "drop"):
         raise ValueError(f"on_malformed must be 'fail' or 'drop', not {on_malformed!r}")
-    lines = spark.read.text(path)
-    checked = check_lines(lines, keep=(), expected=len(READING_COLUMNS))
-    if on_malformed == "drop":
-        return checked.where(F.col("reason").isNull()).select(*READING_COLUMNS)
-    # A filter, not a projection, carries the check, so it runs even when rows
-    # are only counted.
-    failing = F.col("reason").isNotNull() & (F.col("reason") != F.lit("header"))
-    guard = F.when(failing, F.raise_error(F.concat(
-        F.lit("malformed line ("), F.col("reason"), F.lit("): "), F.col("value")))).otherwise(F.lit(True))
-    return checked.where(guard).where(F.col("reason").isNull()).select(*READING_COLUMNS)
+    names = [*READING_COLUMNS, "_malformed"]  # the last one takes lines with too few or too many fields
+    rows = (spark.read.schema(", ".join(f"{name} string" for name in names))
+            .option("columnNameOfCorruptRecord", "_malformed").option("columnPruning", False)
+            .option("multiLine", line_breaks).options(**EXACT_TEXT).csv(path))
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in READING_SCHEMA}
+    patterns = [INTEGER_PATTERN] * 3 + [DECIMAL_PATTERN] * 3
+    good = F.col("_malformed").isNull()
+    for name, pattern in zip(READING_COLUMNS, patterns):
+        good = good & (F.col(name).isNull() | (F.col(name).rlike(pattern) & typed[name].isNotNull()))
+    if on_malformed == "fail":
+        # A filter, not a projection, carries the check, so it runs even when rows are only counted.
+        line = F.coalesce("_malformed", F.concat_ws(",", *READING_COLUMNS))
+        good = F.when(good, True).otherwise(F.raise_error(F.concat(F.lit("malformed line: "), line)))
+    is_header = F.coalesce(F.col("idx") == F.lit(HEADER_FIRST_FIELD), F.lit(False))
+    return rows.where(F.when(is_header, False).otherwise(good)).select(
+        *[typed[name].alias(name) for name in READING_COLUMNS])

@@ -31,6 +31,9 @@ FIELD_COUNT = 11
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 HEADER_FIRST_FIELD = "Index"
+# An arrival time with more digits is in another unit than milliseconds. It would overflow
+# a timestamp or push a watermark past all lines to come.
+ARRIVAL_DIGITS = 13
 
 # Decoded columns of a tagged line, in field order.
 LINE_COLUMNS = READING_COLUMNS + ["sensor"]
@@ -127,6 +130,17 @@ def decode_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] =
     return checked.where(F.col("reason").isNull()).select(*keep, *names)
 
 
+def in_milliseconds(arrival: str = "arrival_ms") -> Column:
+    """Whether an arrival time has no more digits than epoch milliseconds have."""
+    return F.abs(F.col(arrival)) < F.lit(10**ARRIVAL_DIGITS)
+
+
+def check_times(checked: DataFrame) -> DataFrame:
+    """Checked lines, where an arrival time in another unit is a reason too: ``time_range``."""
+    late = F.when(F.col("reason").isNull() & ~in_milliseconds(), F.lit("time_range"))
+    return checked.withColumn("reason", F.coalesce("reason", late))
+
+
 def rejected_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_no",),
                    expected: int = FIELD_COUNT) -> DataFrame:
     """The quarantine: lines that cannot be decoded, with the original text and the reason."""

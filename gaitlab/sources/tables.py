@@ -1,7 +1,7 @@
 """Parquet tables of a data folder.
 
 A data folder holds one Parquet dataset per table: ``acc_readings``,
-``gyr_readings``, ``sensor_feed``, ``user_aliases`` and ``activity_vocab``.
+``gyr_readings``, ``sensor_feed``, ``group_feed``, ``user_aliases`` and ``activity_vocab``.
 Reads are lazy; column pruning and filters reach the scan through Catalyst.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 ACC_TABLE = "acc_readings"
 GYR_TABLE = "gyr_readings"
 FEED_TABLE = "sensor_feed"
+GROUP_FEED_TABLE = "group_feed"
 ALIAS_TABLE = "user_aliases"
 VOCAB_TABLE = "activity_vocab"
 
@@ -31,16 +32,21 @@ def read_sensor_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return read_table(spark, data_dir, ACC_TABLE), read_table(spark, data_dir, GYR_TABLE)
 
 
-RECORDING_FORMATS = ("parquet", "csv")
+RECORDING_FORMATS = ("parquet", "csv", "text")
 
 
 def read_recordings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """One sensor's readings from Parquet, or from headed recording CSV files
-    (``Index,Arrival_Time,Creation_Time,x,y,z,User,Model,Device,gt``)."""
+    (``Index,Arrival_Time,Creation_Time,x,y,z,User,Model,Device,gt``), or from text with
+    the same fields by position."""
     if fmt == "parquet":
         return spark.read.parquet(path)
     if fmt == "csv":
         from gaitlab.sources.csv import read_sensor_csv
 
         return read_sensor_csv(spark, path)
+    if fmt == "text":
+        from gaitlab.sources.csv import read_sensor_lines
+
+        return read_sensor_lines(spark, path)
     raise ValueError(f"unknown recording format {fmt!r}; expected one of {list(RECORDING_FORMATS)}")

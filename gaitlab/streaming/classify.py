@@ -17,7 +17,10 @@ duplicated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,20 +30,18 @@ from gaitlab.schema import ACTIVITIES
 from gaitlab.streaming import live as LV
 from gaitlab.streaming import sinks as SK
 
-PREDICTION_COLUMNS = ["window_start_ms", "window_end_ms", "user_id", "device", "gt",
-                      "predicted_label"]
-
-
 def live_predictions(lines: DataFrame, model, profile: str = "full",
-                     event_time: str = "arrival", **win) -> DataFrame:
+                     event_time: str = "arrival", keys: Sequence[str] = LV.LIVE_KEYS,
+                     **win) -> DataFrame:
     """Streaming predictions of every final fused window with all features defined.
 
     ``event_time="received"`` windows lines by their ``received_at`` receipt
-    time instead of ``arrival_ms``, so windows close as lines arrive.
+    time instead of ``arrival_ms``, so windows close as lines arrive. ``keys``
+    says whose lines share a window: ``["user_id", "gt"]`` pools a person's phones.
     """
     used = LV.used_lines(lines, keep=(), event_time=event_time)
-    fused = LV.fused_windows(used, profile, **win)
-    return LV.classify(fused, model, profile).select(*PREDICTION_COLUMNS)
+    fused = LV.fused_windows(used, profile, keys, **win)
+    return LV.classify(fused, model, profile, keys)
 
 
 def start_classifier(spark: SparkSession, lines: DataFrame, model_path: str, out_path: str,
@@ -48,23 +49,27 @@ def start_classifier(spark: SparkSession, lines: DataFrame, model_path: str, out
                      text_prefix: str | None = None, host: str | None = None,
                      port: int | None = None, console: bool = True,
                      available_now: bool = False, processing_time: str = "1 second",
-                     connect=None, event_time: str = "arrival", **win) -> StreamingQuery:
+                     connect=None, event_time: str = "arrival",
+                     keys: Sequence[str] = LV.LIVE_KEYS, subject: Column | None = None,
+                     **win) -> StreamingQuery:
     """Start the live classification query; see the module notes for its outputs.
 
     ``win`` may set ``window``, ``slide`` and the watermark ``delay`` (Spark
     interval strings); a prediction appears once its window's end is ``delay``
-    behind the newest line.
+    behind the newest line. ``keys`` and ``subject`` say who is classified and how
+    the text outputs name them. A model of another profile or window length is an error.
     """
     get_profile(profile)
-    model = load_model(spark, model_path, expect_profile=profile)
-    predictions = live_predictions(lines, model, profile, event_time, **win)
+    window_ms = int(pd.Timedelta(win.get("window", LV.WINDOW)).total_seconds() * 1000)
+    model = load_model(spark, model_path, expect_profile=profile, window_ms=window_ms)
+    predictions = live_predictions(lines, model, profile, event_time, keys, **win)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("window_end_ms").parquet(out_path))
-            text = LV.prediction_lines(batch)
+            text = LV.prediction_lines(batch, subject)
             if text_prefix:
                 SK.write_slide_texts(text, text_prefix)
             if host is not None and port is not None:
@@ -78,9 +83,23 @@ def start_classifier(spark: SparkSession, lines: DataFrame, model_path: str, out
                           query_name=None)
 
 
-def read_predictions(spark: SparkSession, out_path: str) -> DataFrame:
-    """The predictions table written by the live classifier."""
-    return spark.read.parquet(out_path).select(*PREDICTION_COLUMNS)
+def start_quarantine(lines: DataFrame, out_path: str, checkpoint_path: str,
+                     keep: Sequence[str] = ("received_at",), available_now: bool = False) -> StreamingQuery:
+    """Write the lines that the live classifier cannot read, with the reason of each.
+
+    A query of its own, with its own checkpoint, so that neither job can hold up the other.
+    """
+    return SK.run_append(LV.quarantined_lines(lines, keep), out_path, checkpoint_path,
+                         available_now=available_now)
+
+
+def read_predictions(spark: SparkSession, out_path: str,
+                     keys: Sequence[str] = LV.LIVE_KEYS) -> DataFrame:
+    """The predictions table written by the live classifier; empty before its first prediction."""
+    names = ", ".join(f"{key} string" for key in keys)
+    schema = f"window_start_ms long, {names}, predicted_label string, window_end_ms long"
+    return spark.read.schema(schema).parquet(out_path).select(
+        "window_start_ms", "window_end_ms", *keys, "predicted_label")
 
 
 def live_accuracy(predictions: DataFrame) -> DataFrame:

@@ -29,15 +29,12 @@ from gaitlab.functions.moments import get_profile, moment_aggregates
 from gaitlab.functions.scalars import has_all_axes, subject_full
 from gaitlab.operators.windows import complete_features, feature_array, fused_columns
 from gaitlab.schema import ACC, AXES, GYR, SENSOR_PREFIX, SENSORS
-from gaitlab.sources.feed import check_lines, decode_lines
+from gaitlab.sources.feed import check_lines, check_times, decode_lines, in_milliseconds
 
 WINDOW = "10 seconds"
 SLIDE = "5 seconds"
 DELAY = "10 seconds"
 LIVE_KEYS = ["user_id", "device", "gt"]
-# Arrival times from the year 2200 on are in another unit than milliseconds. One such
-# line would overflow a timestamp or push the watermark past all lines to come.
-LATEST_ARRIVAL_MS = 7_258_118_400_000
 
 
 def used_lines(lines: DataFrame, keep: Sequence[str] = ("line_no",),
@@ -53,8 +50,8 @@ def used_lines(lines: DataFrame, keep: Sequence[str] = ("line_no",),
     decoded = decode_lines(lines, keep=keep)
     used = decoded.where(F.col("sensor").isin(*SENSORS) & has_all_axes())
     if event_time == "arrival":
-        used = used.where(_in_time_range())
-        ts = F.when(_in_time_range(), F.timestamp_millis(F.col("arrival_ms")))
+        used = used.where(in_milliseconds())
+        ts = F.when(in_milliseconds(), F.timestamp_millis(F.col("arrival_ms")))
     elif event_time == "received":
         ts = F.col("received_at").cast("timestamp")
     else:
@@ -62,19 +59,14 @@ def used_lines(lines: DataFrame, keep: Sequence[str] = ("line_no",),
     return used.withColumn("event_time", ts)
 
 
-def _in_time_range() -> Column:
-    return F.col("arrival_ms").between(0, LATEST_ARRIVAL_MS - 1)
-
-
 def quarantined_lines(lines: DataFrame, keep: Sequence[str] = ("line_no",)) -> DataFrame:
     """The lines that live jobs leave out as unreadable, with the reason.
 
     Reasons are those of the line check, without headers, and ``time_range`` for an
     arrival time that is not in milliseconds. Write this stream beside the live job.
     """
-    checked = check_lines(lines, keep=tuple(keep))
-    reason = F.coalesce("reason", F.when(~_in_time_range(), "time_range"))
-    return checked.select(*keep, "value", reason.alias("reason")).where("reason <> 'header'")
+    checked = check_times(check_lines(lines, keep=tuple(keep)))
+    return checked.select(*keep, "value", "reason").where("reason <> 'header'")
 
 
 def sliding_groups(used: DataFrame, keys: Sequence[str], window: str = WINDOW,
@@ -160,18 +152,22 @@ def scorable(fused: DataFrame, profile: str = "full") -> DataFrame:
     return ready.withColumn("base_features", array_to_vector(feature_array(cols)))
 
 
-def classify(fused: DataFrame, model, profile: str = "full") -> DataFrame:
+def classify(fused: DataFrame, model, profile: str = "full",
+             keys: Sequence[str] = LIVE_KEYS) -> DataFrame:
     """Score live fused windows with a trained model; adds ``predicted_label``."""
     if model.profile != get_profile(profile).name:
         raise ValueError(
             f"the model was trained on the {model.profile!r} feature profile, not {profile!r}")
     scored = model.transform(scorable(fused, profile))
-    return scored.select("window_start_ms", "window_end_ms", *LIVE_KEYS, "predicted_label")
+    return scored.select("window_start_ms", "window_end_ms", *keys, "predicted_label")
 
 
-def prediction_lines(predictions: DataFrame) -> DataFrame:
-    """Text of each live prediction: ``[<user> with <device> does <gt>,<label>]``."""
-    subject = subject_full()
+def prediction_lines(predictions: DataFrame, subject: Column | None = None) -> DataFrame:
+    """Text of each live prediction: ``[<subject>,<label>]``.
+
+    The subject is ``<user> with <device> does <gt>`` unless the caller gives another.
+    """
+    subject = subject_full() if subject is None else subject
     return predictions.select(
         "window_end_ms", subject.alias("subject"), "predicted_label",
         F.concat(F.lit("["), subject, F.lit(","), F.col("predicted_label"), F.lit("]")).alias("line"))

@@ -63,10 +63,11 @@ def preview_rows(lines: DataFrame, rows: int = 10) -> DataFrame:
 def print_preview(batch: DataFrame, batch_id: int, rows: int = 10) -> None:
     """Print the first ``rows`` prediction lines of each slide of a micro-batch.
 
-    Only those rows -- at most ``rows`` per slide -- reach the driver, in one collect.
+    Only those rows -- at most ``rows`` per slide -- reach the driver, one partition
+    at a time, since a batch after a long stop can hold very many slides.
     """
     first = preview_rows(batch.select("window_end_ms", "subject", "line"), rows).orderBy(
-        "window_end_ms", "subject").collect()
+        "window_end_ms", "subject").toLocalIterator()
     current = None
     for r in first:
         if r["window_end_ms"] != current:
