@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaitlab.llm.tables import written
+
 
 def _is_settled(edges: DataFrame) -> bool:
     """Whether each node hangs on one other node, on which nothing else depends."""
@@ -21,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node, which takes a number of rounds that grows with the logarithm of the graph.
     Each round is checkpointed. Nodes without an edge to another node are left out.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = written(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while not _is_settled(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -31,5 +33,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # then smaller neighbours and the node itself do
         lower = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
         small = large.join(least, "a").select(lower.alias("a"), F.col("least").alias("b"))
-        edges = small.where("a <> b").distinct().checkpoint()
+        edges = written(small.where("a <> b").distinct())
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from gaitlab.llm.components import connected_components
 from gaitlab.llm.fingerprints import BASE, LOWER_CODES, mixed, powers, windows_of, words_of
 from gaitlab.llm.meetings import contains, dealt, keys_of, met, packed, received, table, unpacked
-from gaitlab.llm.tables import parts_for, read_table
+from gaitlab.llm.tables import parts_for, read_table, small_or_shuffled, written
 
 SHINGLE_WORDS = 5
 CHUNK_BYTES = 16 << 20
@@ -145,7 +145,7 @@ def _spokes(sets: DataFrame, common: np.ndarray) -> DataFrame:
                 keys = np.array([mixed(tokens ^ order).min() for tokens in sets_here], np.uint64)
                 yield pa.RecordBatch.from_arrays([batch.column("set_id"), rare, size, pa.array(keys.view(np.int64))], ["set_id", "rare", "size", "key"])
 
-    keys = sets.select("set_id", "tokens").mapInArrow(cut, "set_id long, rare double, size long, key long").checkpoint()
+    keys = written(sets.select("set_id", "tokens").mapInArrow(cut, "set_id long, rare double, size long, key long"))
     hubs = keys.groupBy("key").agg(F.min(F.struct("rare", -F.col("size"), "set_id"))["set_id"].alias("b"))
     return keys.join(hubs, "key").select(F.col("set_id").alias("a"), "b").where("a <> b").distinct()
 
@@ -153,7 +153,7 @@ def _spokes(sets: DataFrame, common: np.ndarray) -> DataFrame:
 def _pairs(sets: DataFrame, groups: DataFrame, order: np.uint64, common: np.ndarray) -> DataFrame:
     """Pairs of sets from different groups whose first shared token under order lets them be similar."""
     tokens = _first_tokens(sets, order, common).join(groups, F.col("set_id") == F.col("node"), "left")
-    tokens = tokens.select("set_id", "size", "place", "smaller", "key", F.coalesce("component", "set_id").alias("component")).checkpoint()
+    tokens = written(tokens.select("set_id", "size", "place", "smaller", "key", F.coalesce("component", "set_id").alias("component")))
     met_by = tokens.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("smaller").alias("any"), F.min("smaller").alias("all"))
     tokens = tokens.join(met_by.where("low < high and any and not all").select("key"), "key")
     side = lambda name: [F.col("set_id").alias(name), F.col("size").alias(f"size_{name}"), F.col("place").alias(f"place_{name}"), F.col("component").alias(f"of_{name}")]
@@ -219,22 +219,24 @@ def join_similar(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     the document itself included. Texts without words link with nothing. Every row of
     docs gives one row; ids may repeat or be null, and null ids never name a group.
     """
-    documents = candidate_sets(docs, chunk_bytes).checkpoint()
-    sets = documents.where("set_id is not null").groupBy("set_id").agg(F.min("rare").alias("rare"), F.first("tokens").alias("tokens")).checkpoint()
+    documents = written(candidate_sets(docs, chunk_bytes))
+    sets = written(documents.where("set_id is not null").groupBy("set_id").agg(F.min("rare").alias("rare"), F.first("tokens").alias("tokens")))
     common = _common_tokens(sets)
     links = _linked(_spokes(sets, common), sets)
     groups = connected_components(links)
-    pairs = _pairs(sets, groups, ORDERS[0], common).checkpoint()
+    pairs = written(_pairs(sets, groups, ORDERS[0], common))
     for order in ORDERS[1:]:
         near = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
         pairs = pairs.join(_pairs(sets.join(near, "set_id"), groups, order, common), ["a", "b"])
-    more = _linked(pairs, sets).checkpoint()
+    more = written(_linked(pairs, sets))
     if not more.isEmpty():  # else the groups are whole already
         stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         groups = connected_components(stars.union(more))
     found = documents.select("doc_id", "n_shingles", "set_id").join(groups, F.col("set_id") == F.col("node"), "left")
     found = found.select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("_group"))
-    least = found.where("_group is not null").groupBy("_group").agg(F.min("doc_id").alias("_least"))
+    least = found.where("_group is not null").groupBy("_group").agg(F.min("doc_id").alias("_least"), F.count("*").alias("_rows"))
+    # a written table, so that a join too large to broadcast can split a large group
+    least = small_or_shuffled(written(least.where("_rows > 1").drop("_rows")))
     return found.join(least, "_group", "left").select("doc_id", "n_shingles", F.coalesce("_least", "doc_id").alias("component_id"))
 
 

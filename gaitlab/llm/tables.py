@@ -28,3 +28,18 @@ def small_or_shuffled(side: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     Beyond max_rows Spark joins by a shuffle. side is read twice; pass a checkpoint.
     """
     return F.broadcast(side) if side.count() <= max_rows else side
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """frame as a checkpoint, whose shuffle files are removed as soon as it is written.
+
+    Otherwise they stay until the driver collects garbage, and a job of many steps fills
+    the executors' disks with them.
+    """
+    conf, cleanup = frame.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(cleanup)
+    conf.set(cleanup, "true")
+    try:
+        return frame.select("*").checkpoint()  # a plan of its own, which takes the setting
+    finally:
+        conf.set(cleanup, before)
