@@ -1,12 +1,13 @@
 """Benchmark questions in training documents, even with other numbers and names.
 
 Texts become templates: numbers, names and units turn into typed placeholders. A
-document that shares template windows with a benchmark item is a copy if the words
-behind the placeholders were exchanged consistently, one value for one value.
+document that shares enough template windows with a benchmark item is a copy of it.
+Numbers and units may each have changed on their own; names are exchanged one for one.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +37,8 @@ STOPS[list(b".!?:\n")] = True
 
 
 def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its template value and its slot value (0: a literal word), and the
-    number of the first word of each text.
+    """For each word its template value and its slot value (0: a literal word, odd: a
+    name), and the number of the first word of each text.
 
     Words are runs of letters and digits in either case. One with a digit is a number;
     a unit follows a number; a name has a capital inside a sentence.
@@ -59,7 +60,8 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     opening = words.first[:-1][words.first[:-1] < len(starts)]
     inside[opening] = unit[opening] = False
     kind = np.select([digits, unit, capital & inside], [NUMBER, UNIT, NAME], np.uint64(0))
-    return np.where(kind > 0, kind, words.hashes), np.where(kind > 0, words.hashes, np.uint64(0)), words.first
+    values = np.where(kind == NAME, words.hashes | np.uint64(1), words.hashes & ~np.uint64(1) | np.uint64(2))
+    return np.where(kind > 0, kind, words.hashes), np.where(kind > 0, values, np.uint64(0)), words.first
 
 
 def template_windows(texts: DataFrame, key: str, size: int = WINDOW_WORDS, among: np.ndarray | None = None) -> DataFrame:
@@ -100,33 +102,55 @@ def _flags(windows: DataFrame) -> np.ndarray:
     return flags
 
 
+def _without_conflicts(hits: list[dict]) -> list[dict]:
+    """The windows of one copy in which each name stands for one name of the item.
+
+    Of names that compete for the same partner, the pair in more windows counts.
+    """
+    names = [{pair for pair in zip(hit["item_slots"], hit["slots"], strict=True) if pair[0] & 1} for hit in hits]
+    counts = Counter(pair for pairs in names for pair in pairs)
+    partners, taken = {}, set()
+    for old, new in sorted(counts, key=lambda pair: (-counts[pair], pair)):
+        if old not in partners and new not in taken:
+            partners[old] = new
+            taken.add(new)
+    return [hit for hit, pairs in zip(hits, names, strict=True) if all(partners.get(old) == new for old, new in pairs)]
+
+
+def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each copy its windows without conflicts, and those of them that are verbatim."""
+    for batch in batches:
+        kept = [_without_conflicts(hits) for hits in batch.column("hits").to_pylist()]
+        windows = [[hit["window"] for hit in hits] for hits in kept]
+        same = [[hit["window"] for hit in hits if hit["item_slots"] == hit["slots"]] for hits in kept]
+        columns = [pa.array(lists, pa.list_(pa.int64())) for lists in (windows, same)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), *columns], ["doc_id", "item_id", "windows", "same"])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = ITEM_SHARE) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds, with other slot values or not.
 
     docs has doc_id and text, benchmark item_id and text. A pair counts if at least
-    share of the item's windows are in the document with a consistent exchange of slot
-    values. Result: doc_id, item_id, matched and item_windows (windows), verbatim (no
-    slot value was exchanged). Null and short texts, under WINDOW_WORDS words, match
-    nothing. Rows with the same id count as one text.
+    share of the item's windows are in the document; windows that break the exchange of
+    names one for one do not count. Result: doc_id, item_id, matched and item_windows
+    (windows), verbatim (no slot value in the matched windows was exchanged). Null and
+    short texts, under WINDOW_WORDS words, match nothing. Rows with the same id count as
+    one text.
     """
     index = template_windows(benchmark, "item_id").checkpoint()
     sizes = index.groupBy("item_id").agg(F.count_distinct("window").alias("item_windows"))
     item = index.select("item_id", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     hits = template_windows(docs, "doc_id", among=_flags(index)).join(item, "window")
     # windows at one distance from the item's come from one copy of it
-    exchanged = F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair["item_slots"] != 0)
-    copies = (
-        hits.withColumn("exchanged", exchanged)
-        .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.collect_set("window").alias("windows"), F.array_distinct(F.flatten(F.collect_set("exchanged"))).alias("pairs"))
+    copies = hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.collect_set(F.struct("window", "item_slots", "slots")).alias("hits")
     )
-    values = lambda name: F.size(F.array_distinct(F.transform("pairs", lambda pair: pair[name])))
-    consistent = (values("item_slots") == F.size("pairs")) & (values("slots") == F.size("pairs"))
-    verbatim = F.forall("pairs", lambda pair: pair["item_slots"] == pair["slots"])
+    distinct = lambda name: F.size(F.array_distinct(F.flatten(F.collect_list(name))))
     return (
-        copies.where(consistent)
+        copies.select("doc_id", "item_id", "hits")
+        .mapInArrow(_matches, "doc_id long, item_id long, windows array<long>, same array<long>")
         .groupBy("doc_id", "item_id")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).alias("matched"), F.bool_and(verbatim).alias("verbatim"))
+        .agg(distinct("windows").alias("matched"), (distinct("same") == distinct("windows")).alias("verbatim"))
         .join(sizes, "item_id")
         .where(F.col("matched") >= share * F.col("item_windows"))
         .select("doc_id", "item_id", "matched", "item_windows", "verbatim")
