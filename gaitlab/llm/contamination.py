@@ -3,12 +3,14 @@
 Texts become templates: numbers, names and units turn into typed placeholders. A
 document that shares enough template windows with a benchmark item is a copy of it.
 Numbers and units may each have changed on their own; names are exchanged one for one.
+A capital that opens a sentence may or may not begin a name, so texts are read both ways.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,25 +32,33 @@ UNITS = (
 )
 UNIT_HASHES = words_of(pa.array([UNITS]), LOWER_CODES).hashes
 NUMBER, UNIT, NAME = mixed(np.arange(1, 4, dtype=np.uint64))
+READING_CODES = mixed(np.arange(4, 6, dtype=np.uint64))
 PUNCTUATION = np.zeros(256, bool)
 PUNCTUATION[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 STOPS = np.zeros(256, bool)
 STOPS[list(b".!?:\n")] = True
 
 
-def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its template value and its slot value (0: a literal word, odd: a
-    name), and the number of the first word of each text.
+class Reading(NamedTuple):
+    """For each word its template value and its slot value (0: a literal word, odd: a name)."""
+
+    template: np.ndarray
+    slots: np.ndarray
+
+
+def templates(column: pa.Array) -> tuple[list[Reading], np.ndarray]:
+    """Two readings of all words, and the number of the first word of each text.
 
     Words are runs of letters and digits in either case. One with a digit is a number;
-    a unit follows a number; a name has a capital inside a sentence.
+    a unit follows a number; a name has a capital, in the first reading only inside a
+    sentence and in the second also where it opens one.
     """
     raw, ends = text_bytes(column)
     plain = np.where(PUNCTUATION[raw], np.uint8(32), raw)
     starts = word_starts(plain, ends)
     words = words_at(plain, ends, starts, LOWER_CODES)
     if not len(starts):
-        return words.hashes, words.hashes, words.first
+        return [Reading(words.hashes, words.hashes)] * 2, words.first
     digits = np.maximum.reduceat((plain >= 48) & (plain <= 57), starts)
     first, second = plain[starts], plain[np.minimum(starts + 1, len(plain) - 1)]
     capital = ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
@@ -59,14 +69,18 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     unit[1:] = digits[:-1] & np.isin(words.hashes[1:], UNIT_HASHES)
     opening = words.first[:-1][words.first[:-1] < len(starts)]
     inside[opening] = unit[opening] = False
-    kind = np.select([digits, unit, capital & inside], [NUMBER, UNIT, NAME], np.uint64(0))
-    values = np.where(kind == NAME, words.hashes | np.uint64(1), words.hashes & ~np.uint64(1) | np.uint64(2))
-    return np.where(kind > 0, kind, words.hashes), np.where(kind > 0, values, np.uint64(0)), words.first
+    readings = []
+    for name in (capital & inside, capital):
+        kind = np.select([digits, unit, name], [NUMBER, UNIT, NAME], np.uint64(0))
+        values = np.where(kind == NAME, words.hashes | np.uint64(1), words.hashes & ~np.uint64(1) | np.uint64(2))
+        readings.append(Reading(np.where(kind > 0, kind, words.hashes), np.where(kind > 0, values, np.uint64(0))))
+    return readings, words.first
 
 
 def template_windows(texts: DataFrame, key: str, size: int = WINDOW_WORDS, among: np.ndarray | None = None) -> DataFrame:
-    """Windows of size template words of texts (key, text): key, window, at, slots.
+    """Windows of size template words of texts (key, text): key, reading, window, at, slots.
 
+    Each text gives the windows of both readings, which never equal each other.
     Windows with under LEAST_LITERALS literal words say too little and are left out.
     among is a table of 2**FILTER_BITS flags; windows it does not flag are left out.
     """
@@ -75,22 +89,24 @@ def template_windows(texts: DataFrame, key: str, size: int = WINDOW_WORDS, among
         for batch in batches:
             for low in range(0, batch.num_rows, BATCH_TEXTS):
                 part = batch.slice(low, BATCH_TEXTS)
-                template, slots, first = templates(part.column("text"))
-                windows = windows_of(template, size)
-                literals = np.concatenate([[0], np.cumsum(slots == 0)])
-                fit = literals[size:] - literals[:-size] >= min(LEAST_LITERALS, size)
-                if among is not None:
-                    fit &= among[windows >> np.uint64(64 - FILTER_BITS)]
-                at = np.flatnonzero(fit)
-                text = np.searchsorted(first, at, side="right") - 1
-                whole = at + size <= first[text + 1]
-                at, text = at[whole], text[whole]
-                values = pa.array(slots[at[:, None] + np.arange(size)].ravel().view(np.int64))
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()), values)
-                columns = [part.column(key).take(pa.array(text)), pa.array(windows[at].view(np.int64)), pa.array(at - first[text]), lists]
-                yield pa.RecordBatch.from_arrays(columns, [key, "window", "at", "slots"])
-
-    return texts.select(F.col(key).cast("long"), "text").mapInArrow(cut, f"`{key}` long, window long, at long, slots array<long>")
+                readings, first = templates(part.column("text"))
+                for reading, (template, slots) in enumerate(readings):
+                    windows = windows_of(template, size) ^ READING_CODES[reading]
+                    literals = np.concatenate([[0], np.cumsum(slots == 0)])
+                    fit = literals[size:] - literals[:-size] >= min(LEAST_LITERALS, size)
+                    if among is not None:
+                        fit &= among[windows >> np.uint64(64 - FILTER_BITS)]
+                    at = np.flatnonzero(fit)
+                    text = np.searchsorted(first, at, side="right") - 1
+                    whole = at + size <= first[text + 1]
+                    at, text = at[whole], text[whole]
+                    values = pa.array(slots[at[:, None] + np.arange(size)].ravel().view(np.int64))
+                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()), values)
+                    numbers = pa.array(np.full(len(at), reading), pa.int32())
+                    columns = [part.column(key).take(pa.array(text)), numbers, pa.array(windows[at].view(np.int64)), pa.array(at - first[text]), lists]
+                    yield pa.RecordBatch.from_arrays(columns, [key, "reading", "window", "at", "slots"])
+
+    return texts.select(F.col(key).cast("long"), "text").mapInArrow(cut, f"`{key}` long, reading int, window long, at long, slots array<long>")
 
 
 def _flags(windows: DataFrame) -> np.ndarray:
@@ -124,36 +140,40 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = [[hit["window"] for hit in hits] for hits in kept]
         same = [[hit["window"] for hit in hits if hit["item_slots"] == hit["slots"]] for hits in kept]
         columns = [pa.array(lists, pa.list_(pa.int64())) for lists in (windows, same)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), *columns], ["doc_id", "item_id", "windows", "same"])
+        keys = ["doc_id", "item_id", "reading"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, keys), *columns], [*keys, "windows", "same"])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = ITEM_SHARE) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds, with other slot values or not.
 
     docs has doc_id and text, benchmark item_id and text. A pair counts if at least
-    share of the item's windows are in the document; windows that break the exchange of
-    names one for one do not count. Result: doc_id, item_id, matched and item_windows
-    (windows), verbatim (no slot value in the matched windows was exchanged). Null and
-    short texts, under WINDOW_WORDS words, match nothing. Rows with the same id count as
-    one text.
+    share of the item's windows are in the document, in either reading; windows that
+    break the exchange of names one for one do not count. Result: doc_id, item_id,
+    matched and item_windows (windows, in the reading with the larger share), verbatim
+    (no slot value in the matched windows was exchanged). Null and short texts, under
+    WINDOW_WORDS words, match nothing. Rows with the same id count as one text.
     """
     index = template_windows(benchmark, "item_id").checkpoint()
-    sizes = index.groupBy("item_id").agg(F.count_distinct("window").alias("item_windows"))
+    sizes = index.groupBy("item_id", "reading").agg(F.count_distinct("window").alias("item_windows"))
     item = index.select("item_id", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
     hits = template_windows(docs, "doc_id", among=_flags(index)).join(item, "window")
     # windows at one distance from the item's come from one copy of it
-    copies = hits.groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+    copies = hits.groupBy("doc_id", "item_id", "reading", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set(F.struct("window", "item_slots", "slots")).alias("hits")
     )
     distinct = lambda name: F.size(F.array_distinct(F.flatten(F.collect_list(name))))
+    found = F.struct((F.col("matched") / F.col("item_windows")).alias("share"), "matched", "item_windows", "verbatim")
     return (
-        copies.select("doc_id", "item_id", "hits")
-        .mapInArrow(_matches, "doc_id long, item_id long, windows array<long>, same array<long>")
-        .groupBy("doc_id", "item_id")
+        copies.drop("shift")
+        .mapInArrow(_matches, "doc_id long, item_id long, reading int, windows array<long>, same array<long>")
+        .groupBy("doc_id", "item_id", "reading")
         .agg(distinct("windows").alias("matched"), (distinct("same") == distinct("windows")).alias("verbatim"))
-        .join(sizes, "item_id")
+        .join(sizes, ["item_id", "reading"])
         .where(F.col("matched") >= share * F.col("item_windows"))
-        .select("doc_id", "item_id", "matched", "item_windows", "verbatim")
+        .groupBy("doc_id", "item_id")
+        .agg(F.max(found).alias("found"))
+        .select("doc_id", "item_id", "found.matched", "found.item_windows", "found.verbatim")
     )
 
 
