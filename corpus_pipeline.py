@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, data_dir) and all that its predecessor kept, and returns
-what it keeps, with the columns of documents; the last returns packed pieces.
+what it keeps, with the columns of documents; the last returns packed pieces
+with their token ids, from which the sequences can be put together.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def redact_found_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of 2048 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_ids=True)
 
 
 STAGES = [
