@@ -13,19 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaitlab.llm.contamination import find_leaks
-from gaitlab.llm.language import UNKNOWN, fit_languages, identify_languages
+from gaitlab.llm.language import GRAM_BYTES, UNKNOWN, fit_languages, identify_languages
 from gaitlab.llm.packing import pack_documents
 from gaitlab.llm.secrets import redact_secrets, scan_new_blobs
 from gaitlab.llm.similar_texts import join_similar
 from gaitlab.llm.tables import read_table, small_or_shuffled
 
 LEAST_LANGUAGE_SCORE = 0.1
+# with fewer n-grams than this, one of them alone decides whether a text reaches the score
+LEAST_GRAMS = round(1 / LEAST_LANGUAGE_SCORE)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and texts that resemble no language of the labelled rows."""
-    found = identify_languages(docs, fit_languages(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    """Drop texts without letters and texts that resemble no language of the labelled rows.
+
+    Texts with letters that are too short to judge stay. Without labelled rows all texts stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    short = F.octet_length("text") < GRAM_BYTES + LEAST_GRAMS - 1
+    found = identify_languages(docs, model)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (short | (F.col("score") >= LEAST_LANGUAGE_SCORE))).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

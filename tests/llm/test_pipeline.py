@@ -9,3 +9,11 @@ def test_packed_pieces_carry_their_tokens(spark, scratch):
     docs = spark.createDataFrame([(1, "the river runs " * 1000, "en"), (2, None, None)], DOCS)
     pieces = corpus_pipeline.pack_sequences(spark, docs, scratch).collect()
     assert len(pieces) > 2 and all(len(piece.ids) == piece.length for piece in pieces)
+
+
+def test_short_texts_and_unlabelled_tables_stay(spark, scratch):
+    long = [(i, "the cat and the dog were here", "en") for i in range(9)]
+    short = [(20, "Von.", "de"), (21, "Ja", None), (22, "12 !", None), (23, "zzqx " * 20, None)]
+    kept = lambda rows: {row.doc_id for row in corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS), scratch).collect()}
+    assert kept(long + short) == {*range(9), 20, 21}
+    assert kept([(doc_id, text, None) for doc_id, text, _ in long + short]) == {*range(9), 20, 21, 22, 23}
