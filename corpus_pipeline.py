@@ -37,22 +37,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.where((F.col("lang_pred") != UNKNOWN) & (short | (F.col("score") >= LEAST_LANGUAGE_SCORE))).select(docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """docs with _row, a value of each pair of id and text, for ids that are null or shared."""
+    return docs.withColumn("_row", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows that repeat an id and its text are kept once. Rows without an id stay.
+    Rows that repeat an id and its text are kept once. A row without an id stays only if
+    no other row of its group has one.
     """
-    groups = join_similar(docs).select("doc_id", "component_id").checkpoint()
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct().checkpoint()
-    kept = docs.join(small_or_shuffled(copies), "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    keyed = with_row_keys(docs)
+    groups = join_similar(keyed.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id").checkpoint()
+    linked = groups.where("_row <> component_id")
+    members = linked.union(linked.select("component_id", "component_id")).distinct().checkpoint()
+    named = keyed.select("_row", "doc_id").join(small_or_shuffled(members), "_row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = named.groupBy("component_id").agg(F.min(order)["_row"].alias("_row")).select("_row").checkpoint()
+    copies = members.select("_row").join(small_or_shuffled(first), "_row", "left_anti").checkpoint()
+    kept = keyed.join(small_or_shuffled(copies), "_row", "left_anti").select(docs.columns)
+    repeated = groups.groupBy("_row").count().where("count > 1")
     return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct().checkpoint()
-    return docs.join(small_or_shuffled(leaks), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    texts = keyed.select(F.col("_row").alias("doc_id"), "text")
+    leaks = find_leaks(texts, read_table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("_row")).distinct().checkpoint()
+    return keyed.join(small_or_shuffled(leaks), "_row", "left_anti").select(docs.columns)
 
 
 def redact_found_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
