@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaitlab.llm.fingerprints import LOWER_CODES, mixed, text_bytes, windows_of, word_starts, words_at, words_of
-from gaitlab.llm.tables import read_table
+from gaitlab.llm.fingerprints import LOWER_CODES, Words, mixed, text_bytes, windows_of, word_starts, words_at, words_of
+from gaitlab.llm.tables import read_table, small_or_shuffled
 
 WINDOW_WORDS = 8
 LEAST_LITERALS = 4
@@ -46,6 +46,14 @@ class Reading(NamedTuple):
     slots: np.ndarray
 
 
+def _split(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, Words]:
+    """Bytes of all texts, the same with spaces for punctuation, where words start, and the words."""
+    raw, ends = text_bytes(column)
+    plain = np.where(PUNCTUATION[raw], np.uint8(32), raw)
+    starts = word_starts(plain, ends)
+    return raw, plain, starts, words_at(plain, ends, starts, LOWER_CODES)
+
+
 def templates(column: pa.Array) -> tuple[list[Reading], np.ndarray]:
     """Two readings of all words, and the number of the first word of each text.
 
@@ -53,10 +61,7 @@ def templates(column: pa.Array) -> tuple[list[Reading], np.ndarray]:
     a unit follows a number; a name has a capital, in the first reading only inside a
     sentence and in the second also where it opens one.
     """
-    raw, ends = text_bytes(column)
-    plain = np.where(PUNCTUATION[raw], np.uint8(32), raw)
-    starts = word_starts(plain, ends)
-    words = words_at(plain, ends, starts, LOWER_CODES)
+    raw, plain, starts, words = _split(column)
     if not len(starts):
         return [Reading(words.hashes, words.hashes)] * 2, words.first
     digits = np.maximum.reduceat((plain >= 48) & (plain <= 57), starts)
@@ -144,6 +149,43 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*map(batch.column, keys), *columns], [*keys, "windows", "same"])
 
 
+def _whole_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One window of all words for each item that has words."""
+    for batch in batches:
+        words = _split(batch.column("text"))[-1]
+        sizes = np.diff(words.first)
+        own = np.flatnonzero(sizes)
+        windows = [windows_of(words.hashes[words.first[i] : words.first[i + 1]], int(sizes[i]))[0] for i in own]
+        columns = [batch.column("item_id").take(pa.array(own)), pa.array(sizes[own]), pa.array(np.array(windows, np.uint64).view(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, ["item_id", "size", "window"])
+
+
+def _verbatim_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs doc_id, item_id of a document and an item whose words it has in a row."""
+    whole = items.mapInArrow(_whole_items, "item_id long, size long, window long").checkpoint()
+    sizes = [row["size"] for row in whole.select("size").distinct().collect()]
+    if not sizes:
+        return whole.select(F.col("item_id").alias("doc_id"), "item_id")
+    among = _flags(whole)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low in range(0, batch.num_rows, BATCH_TEXTS):
+                part = batch.slice(low, BATCH_TEXTS)
+                words = _split(part.column("text"))[-1]
+                for size in sizes:
+                    windows = windows_of(words.hashes, size)
+                    at = np.flatnonzero(among[windows >> np.uint64(64 - FILTER_BITS)])
+                    text = np.searchsorted(words.first, at, side="right") - 1
+                    inside = at + size <= words.first[text + 1]
+                    found = np.unique(np.column_stack([text[inside], windows[at[inside]].view(np.int64)]), axis=0)
+                    columns = [part.column("doc_id").take(pa.array(found[:, 0])), pa.array(found[:, 1])]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "window"])
+
+    windows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, "doc_id long, window long")
+    return windows.join(small_or_shuffled(whole), "window").select("doc_id", "item_id").distinct()
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = ITEM_SHARE) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds, with other slot values or not.
 
@@ -151,8 +193,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = ITEM_SHARE)
     share of the item's windows are in the document, in either reading; windows that
     break the exchange of names one for one do not count. Result: doc_id, item_id,
     matched and item_windows (windows, in the reading with the larger share), verbatim
-    (no slot value in the matched windows was exchanged). Null and short texts, under
-    WINDOW_WORDS words, match nothing. Rows with the same id count as one text.
+    (no slot value in the matched windows was exchanged). Items that are too short for a
+    window, or have too few literal words, count as one window that only a verbatim copy
+    matches. Texts without words match nothing. Rows with the same id count as one text.
     """
     index = template_windows(benchmark, "item_id").checkpoint()
     sizes = index.groupBy("item_id", "reading").agg(F.count_distinct("window").alias("item_windows"))
@@ -164,7 +207,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = ITEM_SHARE)
     )
     distinct = lambda name: F.size(F.array_distinct(F.flatten(F.collect_list(name))))
     found = F.struct((F.col("matched") / F.col("item_windows")).alias("share"), "matched", "item_windows", "verbatim")
-    return (
+    changed = (
         copies.drop("shift")
         .mapInArrow(_matches, "doc_id long, item_id long, reading int, windows array<long>, same array<long>")
         .groupBy("doc_id", "item_id", "reading")
@@ -175,6 +218,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = ITEM_SHARE)
         .agg(F.max(found).alias("found"))
         .select("doc_id", "item_id", "found.matched", "found.item_windows", "found.verbatim")
     )
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null")
+    rest = items.join(sizes.select("item_id").distinct(), "item_id", "left_anti").checkpoint()
+    if rest.isEmpty():
+        return changed
+    one = F.lit(1)
+    short = _verbatim_copies(docs, rest).select("doc_id", "item_id", one.alias("matched"), one.cast("long").alias("item_windows"), F.lit(True).alias("verbatim"))
+    return changed.union(short)
 
 
 def leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
