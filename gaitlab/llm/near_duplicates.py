@@ -81,7 +81,8 @@ def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tables(sets: DataFrame) -> DataFrame:
-    """The tables' entries: key, set_id, n_shingles and weight, how often the set's short keys occur.
+    """The tables' entries: key, left and right (the places of its halves), set_id, n_shingles
+    and weight, how often the set's short keys occur.
 
     Sets can share a table's key only if they share both of its halves, so only halves that
     several sets have are combined.
@@ -94,7 +95,8 @@ def _tables(sets: DataFrame) -> DataFrame:
         F.sum("n").alias("weight"), side(True).alias("left"), side(False).alias("right"))
     pairs = own.select("set_id", "n_shingles", "weight", "right", F.explode("left").alias("one")).select(
         "set_id", "n_shingles", "weight", "one", F.explode("right").alias("other"))
-    return pairs.select(F.xxhash64("one.at", "one.half", "other.at", "other.half").alias("key"), "set_id", "n_shingles", "weight")
+    key = F.xxhash64("one.at", "one.half", "other.at", "other.half").alias("key")
+    return pairs.select(key, F.col("one.at").alias("left"), F.col("other.at").alias("right"), "set_id", "n_shingles", "weight")
 
 
 def _alike(left: np.ndarray, right: np.ndarray) -> bool:
@@ -116,28 +118,55 @@ def _links(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
     return pairs.join(own, "a").join(others, "b").select("a", "b", "tokens", "others").mapInArrow(_verify, "a long, b long")
 
 
-def _near_in_size(one: str, other: str) -> str:
-    """Similar sets differ little in size."""
-    return f"100 * least({one}, {other}) >= {LEAST_PERCENT} * greatest({one}, {other})"
+def _shared_sizes(tokens: DataFrame) -> DataFrame:
+    """Sets without too many shingles of their own: set_id and n_shared, how many of its
+    shingles another set of tokens has too.
+
+    A near copy whose changes are nowhere else can thus be ruled out by itself, however
+    many copies of the same text there are.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                values = unpacked(part.column("tokens"), TOKEN_BYTES)
+                owner = np.repeat(np.arange(len(values)), [len(one) for one in values])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(values).view(np.int64)), part.column("set_id").take(pa.array(owner))], ["token", "set_id"])
+
+    owners = tokens.select("set_id", "tokens").mapInArrow(spread, "token long, set_id long").groupBy("token").agg(F.count("*").alias("n"), F.min("set_id").alias("set_id"))
+    alone = owners.where("n = 1").groupBy("set_id").agg(F.count("*").alias("alone"))
+    size = F.octet_length("tokens") / TOKEN_BYTES
+    sizes = tokens.select("set_id", size.cast("long").alias("n")).join(alone, "set_id", "left").withColumn("n_shared", F.col("n") - F.coalesce("alone", F.lit(0)))
+    return sizes.where(f"100 * n_shared >= {LEAST_PERCENT} * n").select("set_id", "n_shared")
+
+
+def _can_be_similar(one: str, other: str) -> str:
+    """Whether two sets would be similar if they had all in common that each shares with any."""
+    common = f"least({one}n_shared, {other}n_shared)"
+    return f"100 * {common} >= {LEAST_PERCENT} * ({one}n_shingles + {other}n_shingles - {common})"
 
 
 def _centre_pairs(entries: DataFrame) -> DataFrame:
     """Each set with the most ordinary one under each of its keys. Copies of one text thus
     meet that text, and not each other."""
-    centre = F.max(F.struct("weight", "set_id", "n_shingles"))
+    centre = F.max(F.struct("weight", "set_id", "n_shingles", "n_shared"))
     centres = entries.groupBy("key").agg(centre.alias("centre"), F.count("*").alias("n")).where("n > 1")
-    met = entries.join(centres.select("key", "centre"), "key").where(f"set_id <> centre.set_id and {_near_in_size('n_shingles', 'centre.n_shingles')}")
+    met = entries.join(centres.select("key", "centre"), "key").where(f"set_id <> centre.set_id and {_can_be_similar('', 'centre.')}")
     return met.select(F.col("set_id").alias("a"), F.col("centre.set_id").alias("b")).distinct()
 
 
-def _other_pairs(entries: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of sets that share a key but no group."""
-    entries = entries.join(groups, F.col("set_id") == F.col("node"), "left").select("key", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("of"))
-    entries = written(entries)
+def _other_pairs(entries: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of sets that share a key but no group, each from the first table in which they meet."""
+    entries = entries.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("of", F.coalesce("component", "set_id"))
+    entries = written(entries.select("key", "left", "right", "set_id", "n_shingles", "n_shared", "of"))
     open_keys = entries.groupBy("key").agg(F.min("of").alias("low"), F.max("of").alias("high")).where("low < high").select("key")
-    entries = entries.join(open_keys, "key")
-    side = lambda name: entries.select("key", F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("of").alias(f"of_{name}"))
-    return side("a").join(side("b"), "key").where(f"a < b and of_a <> of_b and {_near_in_size('n_a', 'n_b')}").select("a", "b").distinct()
+    entries = written(entries.join(open_keys, "key").join(sets.select("set_id", "halves"), "set_id"))
+    own = F.struct("left", "right", "set_id", "of", "n_shingles", "n_shared", "halves")
+    met = entries.select("key", own.alias("a")).join(entries.select("key", own.alias("b")), "key")
+    first = lambda start: f"array_position(zip_with(slice(a.halves, {start + 1}, {KEYS_A_SIDE}), slice(b.halves, {start + 1}, {KEYS_A_SIDE}), (x, y) -> x = y), true) + {start - 1}"
+    met = met.where(f"a.set_id < b.set_id and a.of <> b.of and {_can_be_similar('a.', 'b.')} and a.left = {first(0)} and a.right = {first(KEYS_A_SIDE)}")
+    return met.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -154,14 +183,14 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     sets = written(signed.where("set_id is not null").groupBy("set_id", "n_shingles").agg(
         F.min("doc_id").alias("least"), F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash")).alias("source"), F.first("halves").alias("halves")))
     entries = written(_tables(sets))
-    pairs = written(_centre_pairs(entries))
     # texts are read again, one for each set that has met another
     met = entries.select("set_id").distinct().join(sets, "set_id").select("set_id", F.col("source.doc_id").alias("_id"), F.col("source.text_hash").alias("_hash"))
     met = small_or_shuffled(written(met))
     again = texts.join(met, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))).select("set_id", "text")
     tokens = written(again.mapInArrow(_spell, "set_id long, tokens binary").groupBy("set_id").agg(F.first("tokens").alias("tokens")))
-    groups = connected_components(_links(pairs, tokens))
-    more = written(_links(_other_pairs(entries, groups), tokens))
+    entries = written(entries.join(small_or_shuffled(written(_shared_sizes(tokens))), "set_id"))
+    groups = connected_components(_links(written(_centre_pairs(entries)), tokens))
+    more = written(_links(_other_pairs(entries, groups, sets), tokens))
     if not more.isEmpty():
         groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     named = sets.select("set_id", "least", "n").join(groups, F.col("set_id") == F.col("node"), "left")
