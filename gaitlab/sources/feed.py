@@ -34,6 +34,9 @@ HEADER_FIRST_FIELD = "Index"
 # An arrival time with more digits is in another unit than milliseconds. It would overflow
 # a timestamp or push a watermark past all lines to come.
 ARRIVAL_DIGITS = 13
+# Phone clocks run a few seconds ahead. A line dated further past its receipt has a wrong clock,
+# and would close the windows of all other phones.
+MAX_AHEAD_MS = 60_000
 
 # Decoded columns of a tagged line, in field order.
 LINE_COLUMNS = READING_COLUMNS + ["sensor"]
@@ -135,10 +138,22 @@ def in_milliseconds(arrival: str = "arrival_ms") -> Column:
     return F.abs(F.col(arrival)) < F.lit(10**ARRIVAL_DIGITS)
 
 
+def ahead_of_receipt(arrival: str = "arrival_ms", received: str = "received_at") -> Column:
+    """Whether a line is dated over a minute past its receipt; an unknown receipt time is no fault."""
+    late = F.col(arrival) > F.unix_millis(F.col(received).cast("timestamp")) + F.lit(MAX_AHEAD_MS)
+    return F.coalesce(late, F.lit(False))
+
+
 def check_times(checked: DataFrame) -> DataFrame:
-    """Checked lines, where an arrival time in another unit is a reason too: ``time_range``."""
-    late = F.when(F.col("reason").isNull() & ~in_milliseconds(), F.lit("time_range"))
-    return checked.withColumn("reason", F.coalesce("reason", late))
+    """Checked lines, where a wrong arrival time is a reason too.
+
+    ``time_range`` is one in another unit than milliseconds. If the lines have
+    ``received_at``, ``ahead_of_receipt`` is one over a minute past it.
+    """
+    wrong = F.when(~in_milliseconds(), F.lit("time_range"))
+    if "received_at" in checked.columns:
+        wrong = wrong.when(ahead_of_receipt(), F.lit("ahead_of_receipt"))
+    return checked.withColumn("reason", F.coalesce("reason", wrong))
 
 
 def rejected_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_no",),

@@ -29,7 +29,7 @@ from gaitlab.functions.moments import get_profile, moment_aggregates
 from gaitlab.functions.scalars import has_all_axes, subject_full
 from gaitlab.operators.windows import complete_features, feature_array, fused_columns
 from gaitlab.schema import ACC, AXES, GYR, SENSOR_PREFIX, SENSORS
-from gaitlab.sources.feed import check_lines, check_times, decode_lines, in_milliseconds
+from gaitlab.sources.feed import ahead_of_receipt, check_lines, check_times, decode_lines, in_milliseconds
 
 WINDOW = "10 seconds"
 SLIDE = "5 seconds"
@@ -42,30 +42,38 @@ def used_lines(lines: DataFrame, keep: Sequence[str] = ("line_no",),
     """Valid accelerometer and gyroscope lines with an ``event_time`` timestamp.
 
     ``event_time="arrival"`` stamps each line with its ``arrival_ms``;
-    ``"received"`` uses the column ``received_at`` (processing time).
+    ``"received"`` uses the column ``received_at`` (processing time). With arrival
+    times, lines dated over a minute past their receipt are left out, so that one
+    phone's wrong clock closes nobody's windows.
     """
     keep = tuple(keep)
+    dated = "received_at" in lines.columns
     if event_time == "received" and "received_at" not in keep:
         keep = (*keep, "received_at")
-    decoded = decode_lines(lines, keep=keep)
+    read = (*keep, "received_at") if dated and "received_at" not in keep else keep
+    decoded = decode_lines(lines, keep=read)
     used = decoded.where(F.col("sensor").isin(*SENSORS) & has_all_axes())
     if event_time == "arrival":
         used = used.where(in_milliseconds())
+        if dated:
+            used = used.where(~ahead_of_receipt())
         ts = F.when(in_milliseconds(), F.timestamp_millis(F.col("arrival_ms")))
     elif event_time == "received":
         ts = F.col("received_at").cast("timestamp")
     else:
         raise ValueError(f"event_time must be 'arrival' or 'received', not {event_time!r}")
-    return used.withColumn("event_time", ts)
+    used = used.withColumn("event_time", ts)
+    return used if read == keep else used.drop("received_at")
 
 
 def quarantined_lines(lines: DataFrame, keep: Sequence[str] = ("line_no",)) -> DataFrame:
     """The lines that live jobs leave out as unreadable, with the reason.
 
-    Reasons are those of the line check, without headers, and ``time_range`` for an
-    arrival time that is not in milliseconds. Write this stream beside the live job.
+    Reasons are those of the line check, without headers, and of the check of times.
+    Write this stream beside the live job.
     """
-    checked = check_times(check_lines(lines, keep=tuple(keep)))
+    read = dict.fromkeys([*keep, *(["received_at"] if "received_at" in lines.columns else [])])
+    checked = check_times(check_lines(lines, keep=tuple(read)))
     return checked.select(*keep, "value", "reason").where("reason <> 'header'")
 
 
@@ -110,13 +118,14 @@ def _sensor_block(features: Sequence[str], sensor: str) -> list[Column]:
 
 
 def fused_windows(used: DataFrame, profile: str = "full", keys: Sequence[str] = LIVE_KEYS,
-                  **win) -> DataFrame:
+                  keep_window: bool = False, **win) -> DataFrame:
     """Per sliding window, user, phone and activity: both sensors' features side by side.
 
     The first aggregation keys on sensor as well; the second gathers the two
     sensor rows of a window (at most one each) into one row. ``n_acc`` and
     ``n_gyr`` count each sensor's lines; a window missing a sensor has 0 there
-    and NULL features for it.
+    and NULL features for it. ``keep_window`` keeps the column ``window``, which later
+    steps with state need to follow the watermark.
     """
     prof = get_profile(profile)
     names = prof.features(AXES)
@@ -127,7 +136,8 @@ def fused_windows(used: DataFrame, profile: str = "full", keys: Sequence[str] =
         *_sensor_block(names, ACC),
         *_sensor_block(names, GYR),
     )
-    return regrouped.select(*window_bounds(), *keys, "n_acc", "n_gyr", *fused_columns(profile))
+    front = ["window"] if keep_window else []
+    return regrouped.select(*front, *window_bounds(), *keys, "n_acc", "n_gyr", *fused_columns(profile))
 
 
 def both_sensors(fused: DataFrame) -> DataFrame:
@@ -159,7 +169,8 @@ def classify(fused: DataFrame, model, profile: str = "full",
         raise ValueError(
             f"the model was trained on the {model.profile!r} feature profile, not {profile!r}")
     scored = model.transform(scorable(fused, profile))
-    return scored.select("window_start_ms", "window_end_ms", *keys, "predicted_label")
+    front = ["window"] if "window" in fused.columns else []
+    return scored.select(*front, "window_start_ms", "window_end_ms", *keys, "predicted_label")
 
 
 def prediction_lines(predictions: DataFrame, subject: Column | None = None) -> DataFrame:
