@@ -46,6 +46,14 @@ def has_all_axes(axes=AXES) -> Column:
     return cond
 
 
+def finite_axes(axes=AXES) -> Column:
+    """True when every axis is a finite number."""
+    cond = has_all_axes(axes)
+    for a in axes:
+        cond = cond & ~F.isnan(a) & (F.abs(F.col(a)) < F.lit(float("inf")))
+    return cond
+
+
 def subject_full(user: str | Column = "user_id", device: str | Column = "device",
                  gt: str | Column = "gt") -> Column:
     """Display subject of a full-profile live window: '<user> with <device> does <gt>'."""
