@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from gaitlab.llm.fingerprints import text_bytes, word_starts, words_at
 from gaitlab.llm.tables import read_table
+from gaitlab.llm.words import Remembered, Rows, distinct_of, text_slices
 
 SEQUENCE_TOKENS = 2048
-CACHED_WORDS = 400_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -119,30 +120,30 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[Run]:
     return plan
 
 
-class WordTokens(dict):
-    """Token ids of words as little-endian bytes. The tokenizer drops white space and
-    never joins across it, so words can be encoded once and looked up afterwards."""
+_REMEMBERED: dict[str, Remembered] = {}
 
-    def __init__(self, tokenizer_file: str) -> None:
+
+def _word_tokens(tokenizer_file: str) -> Remembered:
+    """Token ids of words, kept for the worker's next tasks. The tokenizer drops white space and
+    never joins across it, so words can be encoded by themselves."""
+    if tokenizer_file not in _REMEMBERED:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-
-    def ids(self, text: str) -> bytes:
-        """All token ids of a text, four bytes each."""
-        words = text.encode().split()
-        new = [word for word in set(words) if word not in self]
-        if new:
-            if len(self) > CACHED_WORDS:
-                self.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            self.update((word, np.array(one.ids, "<u4").tobytes()) for word, one in zip(new, found, strict=True))
-        return b"".join(map(self.__getitem__, words))
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        _REMEMBERED[tokenizer_file] = Remembered(lambda words: [one.ids for one in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+    return _REMEMBERED[tokenizer_file]
 
 
-_WORD_TOKENS: dict[str, WordTokens] = {}
+def ended_tokens(texts: pa.Array, tokens: Remembered) -> Rows:
+    """All token ids of each text, with the end, id 0, after them."""
+    raw, ends = text_bytes(texts)
+    starts = word_starts(raw, ends)
+    stops = np.append(starts[1:], len(raw))
+    words = words_at(raw, ends, starts)
+    ids = tokens.ids(distinct_of(words.hashes), lambda at: raw[starts[at] : stops[at]].tobytes().rstrip())
+    bounds = ids.bounds[words.first]
+    return Rows(np.insert(ids.values, bounds[1:], 0), bounds + np.arange(len(bounds)))
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
@@ -153,21 +154,21 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUEN
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _WORD_TOKENS.setdefault(tokenizer_file, None) or WordTokens(tokenizer_file)
-        _WORD_TOKENS[tokenizer_file] = tokens  # kept for the worker's next tasks
+        tokens = _word_tokens(tokenizer_file)
         for batch in batches:
-            rows: list[tuple] = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = tokens.ids(text.as_py() or "") + bytes(4)
-                for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[start : start + 4 * capacity]
-                    row = doc_id, piece, start // 4, len(own) // 4, zlib.crc32(own)
-                    rows.append((*row, np.frombuffer(own, "<u4").astype(np.int32)) if keep_ids else row)
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-            columns = [pa.array(values, kind) for values, kind in zip(zip(*rows, strict=True), kinds, strict=False)]
-            if columns:
-                yield pa.RecordBatch.from_arrays(columns, names[: len(columns)])
+            for part in text_slices(batch):
+                ids, bounds = ended_tokens(part.column("text"), tokens)
+                pieces = -(-np.diff(bounds) // capacity)
+                text = np.repeat(np.arange(part.num_rows), pieces)
+                piece = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                begin = bounds[text] + piece * capacity
+                end = np.minimum(begin + capacity, bounds[text + 1])
+                data = memoryview(ids.astype("<u4", copy=False)).cast("B")
+                checks = [zlib.crc32(data[4 * low : 4 * high]) for low, high in zip(begin.tolist(), end.tolist(), strict=True)]
+                columns = [part.column("doc_id").take(pa.array(text)), pa.array(piece, pa.int32()), pa.array(piece * capacity), pa.array(end - begin), pa.array(checks, pa.int64())]
+                if keep_ids:  # pieces follow one another without a gap
+                    columns.append(pa.ListArray.from_arrays(pa.array(np.append(begin, len(ids)), pa.int32()), pa.array(ids.astype(np.int32))))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(columns)])
 
     schema = PIECE_SCHEMA + (", ids array<int>" if keep_ids else "")
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from gaitlab.llm.fingerprints import text_bytes
 
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 SLICE_BYTES = 4 << 20
 
 
