@@ -25,6 +25,7 @@ LEAST_LITERALS = 4
 ITEM_SHARE = 0.5
 FILTER_BITS = 24
 BATCH_TEXTS = 1000
+BATCH_COPIES = 200
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms pound pounds ounce "
     "ounces ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days "
@@ -140,7 +141,8 @@ def _without_conflicts(hits: list[dict]) -> list[dict]:
 
 def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each copy its windows without conflicts, and those of them that are verbatim."""
-    for batch in batches:
+    parts = (batch.slice(low, BATCH_COPIES) for batch in batches for low in range(0, batch.num_rows, BATCH_COPIES))
+    for batch in parts:  # nested lists take up much memory as Python objects
         kept = [_without_conflicts(hits) for hits in batch.column("hits").to_pylist()]
         windows = [[hit["window"] for hit in hits] for hits in kept]
         same = [[hit["window"] for hit in hits if hit["item_slots"] == hit["slots"]] for hits in kept]
