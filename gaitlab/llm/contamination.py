@@ -23,7 +23,7 @@ from gaitlab.llm.tables import read_table, small_or_shuffled
 WINDOW_WORDS = 8
 LEAST_LITERALS = 4
 ITEM_SHARE = 0.5
-FILTER_BITS = 24
+FILTER_BITS = 21
 BATCH_TEXTS = 1000
 BATCH_COPIES = 200
 UNITS = (

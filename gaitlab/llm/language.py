@@ -21,6 +21,7 @@ from pyspark.sql.window import Window
 
 from gaitlab.llm.fingerprints import BYTE_CODES, mixed, text_bytes, windows_of
 from gaitlab.llm.tables import read_table
+from gaitlab.llm.words import text_slices
 
 GRAM_BYTES = 5
 HASHES = 3
@@ -50,8 +51,8 @@ def _slots(grams: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """n-grams of labelled texts with their numbers, per batch and language."""
-    for batch in batches:
+    """n-grams of labelled texts with their numbers, for some megabytes of text and language."""
+    for batch in (part for whole in batches for part in text_slices(whole)):
         langs = batch.column("lang")
         for lang in langs.unique():
             raw, ends = text_bytes(batch.filter(pc.equal(langs, lang)).column("text"))

@@ -141,7 +141,8 @@ def ended_tokens(texts: pa.Array, tokens: Remembered) -> Rows:
     starts = word_starts(raw, ends)
     stops = np.append(starts[1:], len(raw))
     words = words_at(raw, ends, starts)
-    ids = tokens.ids(distinct_of(words.hashes), lambda at: raw[starts[at] : stops[at]].tobytes().rstrip())
+    data = raw.tobytes()
+    ids = tokens.ids(distinct_of(words.hashes), lambda at: data[starts[at] : stops[at]].rstrip())
     bounds = ids.bounds[words.first]
     return Rows(np.insert(ids.values, bounds[1:], 0), bounds + np.arange(len(bounds)))
 

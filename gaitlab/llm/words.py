@@ -56,20 +56,32 @@ def distinct_of(hashes: np.ndarray) -> Distinct:
     return Distinct(keys.tolist(), first.tolist(), which)
 
 
-class Remembered(dict):
-    """Token ids of strings by their fingerprints, as the bytes of 32-bit numbers."""
+class Remembered:
+    """Token ids of strings by their fingerprints, as the bytes of 32-bit numbers.
+
+    When many have gathered, those not asked for since the last time are forgotten.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]) -> None:
         self.encode = encode
+        self.recent: dict[int, bytes] = {}
+        self.earlier: dict[int, bytes] = {}
 
     def ids(self, strings: Distinct, string: Callable[[int], bytes]) -> Rows:
         """Token ids of each string; string(i) gives the UTF-8 bytes of string i."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = [(key, string(at)) for key, at in zip(strings.keys, strings.first, strict=True) if key not in self]
+        if len(self.recent) > REMEMBERED:
+            self.recent, self.earlier = {}, self.recent
+        new = []
+        for key, at in zip(strings.keys, strings.first, strict=True):
+            if key not in self.recent:
+                known = self.earlier.get(key)
+                if known is None:
+                    new.append((key, string(at)))
+                else:
+                    self.recent[key] = known
         if new:
             found = self.encode([one.decode() for _, one in new])
-            self.update((key, array("I", ids).tobytes()) for (key, _), ids in zip(new, found, strict=True))
-        encoded = [self[key] for key in strings.keys]
+            self.recent.update((key, array("I", ids).tobytes()) for (key, _), ids in zip(new, found, strict=True))
+        encoded = [self.recent[key] for key in strings.keys]
         bounds = np.concatenate([[0], np.cumsum([len(one) for one in encoded], dtype=np.int64) // 4])
         return Rows(np.frombuffer(b"".join(encoded), np.uint32), bounds).take(strings.which)
