@@ -19,7 +19,7 @@ from gaitlab.sources.feed import DECIMAL_PATTERN, HEADER_FIRST_FIELD, INTEGER_PA
 
 # Text comes back as it was: quotes are doubled, backslashes and outer spaces are kept.
 EXACT_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-FILE_RECORDS = 5_000_000  # a file whose text may hold line breaks is read by one task
+FILE_RECORDS = 5_000_000  # a file whose text holds line breaks is read by one task
 
 
 def _header_schema(with_sensor: bool) -> T.StructType:
@@ -30,11 +30,11 @@ def _header_schema(with_sensor: bool) -> T.StructType:
 
 
 def read_sensor_csv(spark: SparkSession, path: str, with_sensor: bool = False,
-                    on_malformed: str = "fail", line_breaks: bool = True) -> DataFrame:
+                    on_malformed: str = "fail", line_breaks: bool = False) -> DataFrame:
     """Read headed recording CSV files into typed reading columns.
 
-    Quoted text may hold line breaks, so one task reads each file whole. For files too
-    large for that, ``line_breaks=False`` lets many tasks share a file without such text.
+    Many tasks share a large file. If quoted text may hold line breaks, files cannot be
+    split: with ``line_breaks=True`` one task reads each file whole.
 
     ``on_malformed`` is ``"fail"`` (default: a bad number or short line fails the
     job) or ``"drop"``. An empty ``gt`` reads back as NULL, which every job
@@ -86,7 +86,7 @@ def write_sensor_lines(readings: DataFrame, path: str, mode: str = "overwrite")
 
 
 def read_sensor_lines(spark: SparkSession, path: str, on_malformed: str = "fail",
-                      line_breaks: bool = True) -> DataFrame:
+                      line_breaks: bool = False) -> DataFrame:
     """Read headerless comma-separated recording text by position (10 fields per line).
 
     Header lines anywhere in the files are dropped, and empty fields are NULL. A

@@ -28,9 +28,9 @@ def test_text_comes_back_from_files(spark, scratch):
     readings = spark.createDataFrame(rows, READING_SCHEMA)
     expected = sorted(map(tuple, rows), key=str)
     C.write_sensor_csv(readings, f"{scratch}/csv")
-    assert sorted(map(tuple, C.read_sensor_csv(spark, f"{scratch}/csv").collect()), key=str) == expected
+    assert sorted(map(tuple, C.read_sensor_csv(spark, f"{scratch}/csv", line_breaks=True).collect()), key=str) == expected
     C.write_sensor_lines(readings, f"{scratch}/lines")
-    assert sorted(map(tuple, C.read_sensor_lines(spark, f"{scratch}/lines").collect()), key=str) == expected
+    assert sorted(map(tuple, C.read_sensor_lines(spark, f"{scratch}/lines", line_breaks=True).collect()), key=str) == expected
 
 
 def test_lines_with_missing_or_more_fields(spark, scratch):
