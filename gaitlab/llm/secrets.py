@@ -24,14 +24,21 @@ LEDGER_SCHEMA = f"blob binary, rules string, found {FOUND}"
 
 class Rule(NamedTuple):
     """Leftmost matches of pattern that do not overlap; those whose group (0: all) is
-    shorter than least characters are dropped after matching."""
+    shorter than least characters are dropped after matching. The secret is the group span."""
 
     kind: str
     pattern: re.Pattern[str]
     group: int
     least: int
+    span: int = 0
 
 
+# What follows a run of token characters is looked at once for the run, not for each "eyJ" in it,
+# so that the time grows with the text and not with its square.
+JWT = re.compile(
+    r"(?<![A-Za-z0-9_-])(?=[A-Za-z0-9_-]++\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-])"
+    r"[A-Za-z0-9_-]*?\b(eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]++)"
+)
 RULES = (
     Rule(
         "assign",
@@ -45,7 +52,7 @@ RULES = (
     Rule("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     Rule("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
     Rule("pem", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"), 0, 1),
-    Rule("jwt", re.compile(r"\beyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"), 0, 1),
+    Rule("jwt", JWT, 0, 1, span=1),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -53,7 +60,7 @@ BASE_KINDS = ("assign", "access", "hex")
 def find_secrets(text: str, rules: tuple[Rule, ...] = RULES) -> list[dict]:
     """Spans of a text in code points, by start and then in the order of the rules."""
     found = [
-        (match.start(), order, match.end(), rule.kind)
+        (match.start(rule.span), order, match.end(rule.span), rule.kind)
         for order, rule in enumerate(rules)
         for match in rule.pattern.finditer(text)
         if match.end(rule.group) - match.start(rule.group) >= rule.least
