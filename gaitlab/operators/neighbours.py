@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TREES = 8
+TREES = 16
 LEAF_ROWS = 1000
 GROUP_ROWS = 50_000
 SAMPLE_ROWS = 500_000
