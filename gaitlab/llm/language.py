@@ -17,17 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.window import Window
 
-from gaitlab.llm.fingerprints import BYTE_CODES, mixed, text_bytes, windows_of
+from gaitlab.llm.fingerprints import BYTE_CODES, text_bytes, windows_of
 from gaitlab.llm.tables import read_table
 from gaitlab.llm.words import text_slices
 
 GRAM_BYTES = 5
 HASHES = 3
-SLOT_BITS = 20
+SLOT_BITS = 21
 SAMPLE_ROWS = 4000
-GRAMS = 40_000
+FOREIGN = 0.05
 UNKNOWN = "und"
 SEGMENT_BYTES = 1 << 20
 FOLDED = BYTE_CODES.copy()
@@ -63,11 +62,13 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
 
 
-def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, grams: int = GRAMS) -> LanguageFilter:
+def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, foreign: float = FOREIGN) -> LanguageFilter:
     """Learn a filter from labelled (doc_id, text, lang; null languages or texts are left out).
 
-    About sample_rows rows of each language are used, chosen by a hash of doc_id, and
-    their grams most frequent n-grams are kept. These two parameters bound the model.
+    About sample_rows rows of each language are used, chosen by a hash of doc_id; each of
+    their n-grams enters the filter. One that is under foreign times as frequent in a
+    language as in another comes from quotations and wrong labels there, and counts for
+    the other only. The filter has a fixed size: more n-grams only raise chance.
     """
     known = labelled.where("lang is not null and text is not null")
     totals = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
@@ -80,17 +81,21 @@ def fit_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, grams: in
     draw = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000))
     for lang, total in totals.items():
         chosen |= (F.col("lang") == lang) & (draw < int(1_000_000 * min(1.0, sample_rows / total)) + 1)
-    counted = known.where(chosen).select("text", "lang").mapInArrow(_grams, "lang string, gram long, n long")
-    ranked = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    )
+    parts = known.where(chosen).select("text", "lang").mapInArrow(_grams, "lang string, gram long, n long")
+    counted = parts.groupBy("gram", "lang").agg(F.sum("n").alias("n")).checkpoint()
+    sizes = {row["lang"]: row["n"] for row in counted.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    rates = [F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("n"))), F.lit(0)) / sizes.get(lang, 1) for lang in languages]
+    highest = F.array_max(F.col("rates"))
+    mask = F.lit(0).cast("long")
+    for i in range(len(languages)):
+        own = (F.col("rates")[i] > 0) & (F.col("rates")[i] >= foreign * highest)
+        mask = mask.bitwiseOR(F.when(own, F.shiftleft(F.lit(1).cast("long"), i)).otherwise(0))
+    slots = F.array(*[F.shiftrightunsigned("gram", i * SLOT_BITS).bitwiseAND((1 << SLOT_BITS) - 1) for i in range(HASHES)])
+    placed = counted.groupBy("gram").agg(F.array(*rates).alias("rates")).select(F.explode(slots).alias("slot"), mask.alias("mask"))
+    merged = placed.groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow()
     kind = np.min_scalar_type((1 << len(languages)) - 1)
     masks = np.zeros(1 << SLOT_BITS, kind)
-    top = ranked.where(F.col("rank") <= grams).select("lang", "gram").toArrow()
-    for i, lang in enumerate(languages):
-        own = top.filter(pc.equal(top["lang"], lang))["gram"].to_numpy().view(np.uint64)
-        for slots in _slots(own):
-            masks[slots] |= kind.type(1 << i)
+    masks[merged["slot"].to_numpy()] = merged["mask"].to_numpy().view(np.uint64).astype(kind)
     filled = [((masks >> kind.type(i)) & kind.type(1)).mean() for i in range(len(languages))]
     return LanguageFilter(languages, masks, np.array(filled) ** HASHES)
 
