@@ -9,7 +9,7 @@ A capital that opens a sentence may or may not begin a name, so texts are read b
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,7 @@ from gaitlab.llm.tables import read_table, small_or_shuffled
 
 WINDOW_WORDS = 8
 LEAST_LITERALS = 4
+LEAST_ITEM_LITERALS = 3
 ITEM_SHARE = 0.5
 FILTER_BITS = 21
 BATCH_TEXTS = 1000
@@ -83,11 +84,16 @@ def templates(column: pa.Array) -> tuple[list[Reading], np.ndarray]:
     return readings, words.first
 
 
-def template_windows(texts: DataFrame, key: str, size: int = WINDOW_WORDS, among: np.ndarray | None = None) -> DataFrame:
-    """Windows of size template words of texts (key, text): key, reading, window, at, slots.
+WINDOW_COLUMNS = ["reading", "window", "at", "slots"]
+WINDOW_SCHEMA = "reading int, window long, at long, slots array<long>"
+
+
+def template_windows(texts: DataFrame, key: str, sizes: Sequence[int] = (WINDOW_WORDS,), least_literals: int = LEAST_LITERALS,
+                     among: np.ndarray | None = None) -> DataFrame:
+    """Windows of template words of texts (key, text), of each size: key, reading, window, at, slots.
 
     Each text gives the windows of both readings, which never equal each other.
-    Windows with under LEAST_LITERALS literal words say too little and are left out.
+    Windows with under least_literals literal words say too little and are left out.
     among is a table of 2**FILTER_BITS flags; windows it does not flag are left out.
     """
 
@@ -97,22 +103,41 @@ def template_windows(texts: DataFrame, key: str, size: int = WINDOW_WORDS, among
                 part = batch.slice(low, BATCH_TEXTS)
                 readings, first = templates(part.column("text"))
                 for reading, (template, slots) in enumerate(readings):
-                    windows = windows_of(template, size) ^ READING_CODES[reading]
                     literals = np.concatenate([[0], np.cumsum(slots == 0)])
-                    fit = literals[size:] - literals[:-size] >= min(LEAST_LITERALS, size)
-                    if among is not None:
-                        fit &= among[windows >> np.uint64(64 - FILTER_BITS)]
-                    at = np.flatnonzero(fit)
-                    text = np.searchsorted(first, at, side="right") - 1
-                    whole = at + size <= first[text + 1]
-                    at, text = at[whole], text[whole]
-                    values = pa.array(slots[at[:, None] + np.arange(size)].ravel().view(np.int64))
-                    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()), values)
-                    numbers = pa.array(np.full(len(at), reading), pa.int32())
-                    columns = [part.column(key).take(pa.array(text)), numbers, pa.array(windows[at].view(np.int64)), pa.array(at - first[text]), lists]
-                    yield pa.RecordBatch.from_arrays(columns, [key, "reading", "window", "at", "slots"])
-
-    return texts.select(F.col(key).cast("long"), "text").mapInArrow(cut, f"`{key}` long, reading int, window long, at long, slots array<long>")
+                    for size in sizes:
+                        windows = windows_of(template, size) ^ READING_CODES[reading]
+                        fit = literals[size:] - literals[:-size] >= least_literals
+                        if among is not None:
+                            fit &= among[windows >> np.uint64(64 - FILTER_BITS)]
+                        at = np.flatnonzero(fit)
+                        text = np.searchsorted(first, at, side="right") - 1
+                        whole = at + size <= first[text + 1]
+                        at, text = at[whole], text[whole]
+                        values = pa.array(slots[at[:, None] + np.arange(size)].ravel().view(np.int64))
+                        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * size, pa.int32()), values)
+                        numbers = pa.array(np.full(len(at), reading), pa.int32())
+                        columns = [part.column(key).take(pa.array(text)), numbers, pa.array(windows[at].view(np.int64)), pa.array(at - first[text]), lists]
+                        yield pa.RecordBatch.from_arrays(columns, [key, *WINDOW_COLUMNS])
+
+    return texts.select(F.col(key).cast("long"), "text").mapInArrow(cut, f"`{key}` long, {WINDOW_SCHEMA}")
+
+
+def _whole_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One template window of all words, per reading, for each item with LEAST_ITEM_LITERALS literal words."""
+    for batch in batches:
+        readings, first = templates(batch.column("text"))
+        for reading, (template, slots) in enumerate(readings):
+            own = [i for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)) if (slots[a:b] == 0).sum() >= LEAST_ITEM_LITERALS]
+            spans = [slice(first[i], first[i + 1]) for i in own]
+            windows = [windows_of(template[span], span.stop - span.start)[0] ^ READING_CODES[reading] for span in spans]
+            columns = [
+                batch.column("item_id").take(pa.array(own, pa.int64())),
+                pa.array(np.full(len(own), reading), pa.int32()),
+                pa.array(np.array(windows, np.uint64).view(np.int64)),
+                pa.array(np.zeros(len(own), np.int64)),
+                pa.array([slots[span].view(np.int64) for span in spans], pa.list_(pa.int64())),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["item_id", *WINDOW_COLUMNS])
 
 
 def _flags(windows: DataFrame) -> np.ndarray:
@@ -196,13 +221,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = ITEM_SHARE)
     break the exchange of names one for one do not count. Result: doc_id, item_id,
     matched and item_windows (windows, in the reading with the larger share), verbatim
     (no slot value in the matched windows was exchanged). Items that are too short for a
-    window, or have too few literal words, count as one window that only a verbatim copy
-    matches. Texts without words match nothing. Rows with the same id count as one text.
+    window, or whose windows are nearly all numbers and names, count as one window of all
+    their words; with under LEAST_ITEM_LITERALS literal words only a verbatim copy matches
+    it, as "12 plus 7" would be anywhere. Texts without words match nothing. Rows with the same id count as one text.
     """
-    index = template_windows(benchmark, "item_id").checkpoint()
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null")
+    index = template_windows(items, "item_id").checkpoint()
+    lengths, least = [WINDOW_WORDS], LEAST_LITERALS
+    rest = items.join(index.select("item_id").distinct(), "item_id", "left_anti").checkpoint()
+    if not rest.isEmpty():
+        whole = rest.mapInArrow(_whole_templates, f"item_id long, {WINDOW_SCHEMA}").checkpoint()
+        lengths = sorted({WINDOW_WORDS, *[row[0] for row in whole.select(F.size("slots")).distinct().collect()]})
+        least = LEAST_ITEM_LITERALS
+        index = index.union(whole)
     sizes = index.groupBy("item_id", "reading").agg(F.count_distinct("window").alias("item_windows"))
     item = index.select("item_id", "window", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
-    hits = template_windows(docs, "doc_id", among=_flags(index)).join(item, "window")
+    hits = template_windows(docs, "doc_id", lengths, least, _flags(index)).join(item, "window")
     # windows at one distance from the item's come from one copy of it
     copies = hits.groupBy("doc_id", "item_id", "reading", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set(F.struct("window", "item_slots", "slots")).alias("hits")
@@ -220,8 +254,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = ITEM_SHARE)
         .agg(F.max(found).alias("found"))
         .select("doc_id", "item_id", "found.matched", "found.item_windows", "found.verbatim")
     )
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null")
-    rest = items.join(sizes.select("item_id").distinct(), "item_id", "left_anti").checkpoint()
+    if rest.isEmpty():
+        return changed
+    rest = rest.join(sizes.select("item_id").distinct(), "item_id", "left_anti").checkpoint()
     if rest.isEmpty():
         return changed
     one = F.lit(1)
