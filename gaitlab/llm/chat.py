@@ -72,9 +72,11 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str, sequence
     """Sequences (ids, positions, turns) of all different conversations of with_paths.
 
     The conversations are sorted by path, which is the tree depth first, and cut into
-    sequences: a new one starts once sequence_tokens are reached, and repeats the turns
-    it needs. So a beginning that very many share is spread over tasks. A turn that
-    ends a conversation carries its path. loss covers the text of assistant turns.
+    sequences of at most sequence_tokens: a conversation that no longer fits starts a new
+    one, which repeats the turns it needs. So a beginning that very many share is spread
+    over tasks. One that is longer by itself is kept whole, alone in a longer sequence.
+    A turn that ends a conversation carries its path. loss covers the text of assistant
+    turns.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,27 +84,30 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str, sequence
         encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
         ids, positions, nodes, open_turns = [], [], [], []
 
+        def encoded(turn: dict) -> tuple[str, list[list[int]]]:
+            return turn["role"], [encode(part) for part in (ROLE + escape(turn["role"]) + TEXT, escape(turn["text"]), END)]
+
         def flush() -> pa.RecordBatch:
             columns = [pa.array([ids], pa.list_(pa.int32())), pa.array([positions], pa.list_(pa.int32())), pa.array([nodes], TREE_NODE)]
             return pa.RecordBatch.from_arrays(columns, ["ids", "positions", "turns"])
 
         for batch in batches:
             for path, turns in zip(batch.column("path"), batch.column("turns"), strict=True):
-                path = path.as_py()
-                if len(ids) >= sequence_tokens:
-                    yield flush()
-                    ids, positions, nodes, open_turns = [], [], [], []
+                path, turns = path.as_py(), turns.as_py()
                 while open_turns and not path.startswith(open_turns[-1][0]):
                     open_turns.pop()
-                for depth in range(len(open_turns), len(turns)):
-                    turn = turns[depth].as_py()
-                    parts = [encode(part) for part in (ROLE + escape(turn["role"]) + TEXT, escape(turn["text"]), END)]
+                new = [encoded(turn) for turn in turns[len(open_turns) :]]
+                if ids and len(ids) + sum(len(part) for _, parts in new for part in parts) > sequence_tokens:
+                    yield flush()
+                    new = [encoded(turn) for turn in turns[: len(open_turns)]] + new
+                    ids, positions, nodes, open_turns = [], [], [], []
+                for depth, (role, parts) in enumerate(new, len(open_turns)):
                     start, before = len(ids), [node for _, node in open_turns]
                     text_start, text_end = start + len(parts[0]), start + len(parts[0]) + len(parts[1])
                     ids += [token for part in parts for token in part]
                     at = sum(node["end"] - node["start"] for node in before)
                     positions += range(at, at + len(ids) - start)
-                    loss = {"start": text_start, "end": text_end} if turn["role"] == "assistant" else None
+                    loss = {"start": text_start, "end": text_end} if role == "assistant" else None
                     nodes.append({"start": start, "end": len(ids), "loss": loss, "before": before, "path": None})
                     open_turns.append((path[: 16 * (depth + 1)], {"start": start, "end": len(ids)}))
                 nodes[-1]["path"] = path  # shorter paths come first, so the last turn is new
