@@ -13,7 +13,8 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import partial
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,12 @@ from gaitlab.llm.fingerprints import text_bytes, word_starts, words_at
 from gaitlab.llm.tables import read_table
 from gaitlab.llm.words import Remembered, Rows, distinct_of, text_slices
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE_TOKENS = 2048
+LINE_WORDS = 300
+SLICE_BYTES = 2 << 20
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -123,15 +129,28 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[Run]:
 _REMEMBERED: dict[str, Remembered] = {}
 
 
+def _encoded_together(tokenizer: Tokenizer, words: list[str]) -> Rows:
+    """Token ids of each word. Many words make one line, which costs less than a call for each;
+    the place of a token in the line tells its word."""
+    ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+    for low in range(0, len(words), LINE_WORDS):
+        line = words[low : low + LINE_WORDS]
+        found = tokenizer.encode("\n".join(line), add_special_tokens=False)
+        ends = np.cumsum([len(word) + 1 for word in line])
+        places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+        ids.append(np.array(found.ids, np.uint32))
+        sizes.append(np.bincount(np.searchsorted(ends, places, side="right"), minlength=len(line)))
+    return Rows(np.concatenate(ids), np.concatenate([[0], np.cumsum(np.concatenate(sizes))]))
+
+
 def _word_tokens(tokenizer_file: str) -> Remembered:
     """Token ids of words, kept for the worker's next tasks. The tokenizer drops white space and
-    never joins across it, so words can be encoded by themselves."""
+    never joins across it, so words can be encoded apart from their texts."""
     if tokenizer_file not in _REMEMBERED:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        _REMEMBERED[tokenizer_file] = Remembered(lambda words: [one.ids for one in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        _REMEMBERED[tokenizer_file] = Remembered(partial(_encoded_together, Tokenizer.from_file(tokenizer_file)))
     return _REMEMBERED[tokenizer_file]
 
 
@@ -157,7 +176,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUEN
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _word_tokens(tokenizer_file)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, SLICE_BYTES):
                 ids, bounds = ended_tokens(part.column("text"), tokens)
                 pieces = -(-np.diff(bounds) // capacity)
                 text = np.repeat(np.arange(part.num_rows), pieces)

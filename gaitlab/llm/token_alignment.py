@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from gaitlab.llm.fingerprints import BASE, BYTE_CODES, mixed, powers, text_bytes
 from gaitlab.llm.tables import read_table, written
-from gaitlab.llm.words import Remembered, distinct_of, text_slices
+from gaitlab.llm.words import Remembered, distinct_of, rows_of, text_slices
 
 CHUNK_BYTES = 8 << 20
 SLICE_BYTES = 2 << 20
@@ -41,7 +41,7 @@ class Tokenizer:
     """Ids of strings that a space comes before, and the bytes that each id stands for."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], token_bytes: list[bytes]) -> None:
-        self.remembered = Remembered(encode)
+        self.remembered = Remembered(lambda texts: rows_of(encode(texts)))
         self.lengths = np.array([len(one) for one in token_bytes])
 
 

@@ -7,16 +7,17 @@ gathered with numpy. Strings are told apart by 64-bit fingerprints.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from gaitlab.llm.fingerprints import text_bytes
+from gaitlab.llm.meetings import contains
 
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 SLICE_BYTES = 4 << 20
 
 
@@ -42,46 +43,60 @@ def text_slices(batch: pa.RecordBatch, most_bytes: int = SLICE_BYTES, text: str
         at = to
 
 
+def rows_of(lists: list[list[int]]) -> Rows:
+    """The given token ids, one list after the other."""
+    bounds = np.concatenate([[0], np.cumsum([len(one) for one in lists], dtype=np.int64)])
+    return Rows(np.fromiter(chain.from_iterable(lists), np.uint32, bounds[-1]), bounds)
+
+
 class Distinct(NamedTuple):
-    """The distinct ones among strings: their fingerprints, where each occurs first, and which
-    of them each string is."""
+    """The distinct ones among strings: their sorted fingerprints, where each occurs first, and
+    which of them each string is."""
 
-    keys: list[int]
-    first: list[int]
+    keys: np.ndarray
+    first: np.ndarray
     which: np.ndarray
 
 
 def distinct_of(hashes: np.ndarray) -> Distinct:
-    keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-    return Distinct(keys.tolist(), first.tolist(), which)
+    return Distinct(*np.unique(hashes, return_index=True, return_inverse=True))
 
 
 class Remembered:
-    """Token ids of strings by their fingerprints, as the bytes of 32-bit numbers.
+    """Token ids of strings by their fingerprints, in a few arrays that take some 40 bytes a string.
 
-    When many have gathered, those not asked for since the last time are forgotten.
+    When many have been asked for, those not asked for since the last time are forgotten.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]]) -> None:
+    def __init__(self, encode: Callable[[list[str]], Rows]) -> None:
         self.encode = encode
-        self.recent: dict[int, bytes] = {}
-        self.earlier: dict[int, bytes] = {}
+        self.keys = np.empty(0, np.uint64)  # sorted
+        self.row = np.empty(0, np.int32)  # of each key
+        self.rows = Rows(np.empty(0, np.uint32), np.zeros(1, np.int64))
+        self.asked = np.empty(0, bool)  # of each row
 
     def ids(self, strings: Distinct, string: Callable[[int], bytes]) -> Rows:
         """Token ids of each string; string(i) gives the UTF-8 bytes of string i."""
-        if len(self.recent) > REMEMBERED:
-            self.recent, self.earlier = {}, self.recent
-        new = []
-        for key, at in zip(strings.keys, strings.first, strict=True):
-            if key not in self.recent:
-                known = self.earlier.get(key)
-                if known is None:
-                    new.append((key, string(at)))
-                else:
-                    self.recent[key] = known
-        if new:
-            found = self.encode([one.decode() for _, one in new])
-            self.recent.update((key, array("I", ids).tobytes()) for (key, _), ids in zip(new, found, strict=True))
-        encoded = [self.recent[key] for key in strings.keys]
-        bounds = np.concatenate([[0], np.cumsum([len(one) for one in encoded], dtype=np.int64) // 4])
-        return Rows(np.frombuffer(b"".join(encoded), np.uint32), bounds).take(strings.which)
+        if np.count_nonzero(self.asked) > REMEMBERED:
+            self._forget()
+        new = ~contains(self.keys, strings.keys)
+        if new.any():
+            found = self.encode([string(at).decode() for at in strings.first[new].tolist()])
+            self._add(strings.keys[new], found)
+        rows = self.row[np.searchsorted(self.keys, strings.keys)]
+        self.asked[rows] = True
+        return self.rows.take(rows[strings.which])
+
+    def _add(self, keys: np.ndarray, found: Rows) -> None:
+        at = np.searchsorted(self.keys, keys)
+        self.row = np.insert(self.row, at, np.arange(len(self.row), len(self.row) + len(keys)))
+        self.keys = np.insert(self.keys, at, keys)
+        values, bounds = self.rows
+        self.rows = Rows(np.concatenate([values, found.values]), np.concatenate([bounds, bounds[-1] + found.bounds[1:]]))
+        self.asked = np.append(self.asked, np.zeros(len(keys), bool))
+
+    def _forget(self) -> None:
+        kept = self.asked[self.row]
+        self.keys, self.rows = self.keys[kept], self.rows.take(self.row[kept])
+        self.row = np.arange(len(self.keys), dtype=np.int32)
+        self.asked = np.zeros(len(self.keys), bool)
