@@ -65,7 +65,8 @@ def start_classifier(spark: SparkSession, lines: DataFrame, model_path: str, out
     predictions = live_predictions(lines, model, profile, event_time, keys, **win)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # a slide's predictions side by side: one file each in both outputs, however many tasks made them
+        batch = batch.repartition("window_end_ms").persist()
         try:
             (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("window_end_ms").parquet(out_path))

@@ -283,3 +283,23 @@ def test_live_accuracy_and_preview_rows(spark):
     assert [(r["window_end_ms"], r["subject"]) for r in first] == [
         (10_000, "a with d_1 does walk"), (10_000, "b with d_2 does sit"), (15_000, "a with d_1 does null")]
     assert first[0]["line"] == "[a with d_1 does walk,walk]"
+
+
+def test_each_slide_is_one_file_in_both_outputs(spark, scratch, monkeypatch):
+    handlers = []
+    monkeypatch.setattr(CL, "load_model", lambda *args, **options: None)
+    monkeypatch.setattr(CL, "live_predictions", lambda lines, *args, **options: lines)
+    monkeypatch.setattr(SK, "run_batches", lambda stream, handler, *args, **options: handlers.append(handler))
+    out, texts = os.path.join(scratch, "out"), os.path.join(scratch, "texts")
+    CL.start_classifier(spark, None, "", out, "", text_prefix=texts, console=False)
+    slide = (F.col("id") % 5 * 5000).alias("window_end_ms")
+    user = F.concat(F.lit("u"), F.col("id")).alias("user_id")
+    batch = spark.range(0, 400, 1, 8).select(
+        (slide - 10_000).alias("window_start_ms"), slide, user, F.lit("d_1").alias("device"),
+        F.lit("walk").alias("gt"), F.lit("sit").alias("predicted_label"))
+    handlers[0](batch, 0)
+    assert CL.read_predictions(spark, out).exceptAll(batch.select(
+        "window_start_ms", "window_end_ms", *LV.LIVE_KEYS, "predicted_label")).isEmpty()
+    assert CL.read_predictions(spark, out).count() == spark.read.text(texts).count() == 400
+    for folder in (out, texts):
+        assert len(glob.glob(f"{folder}/window_end_ms=*/part-*")) == 5
