@@ -20,9 +20,11 @@ from gaitlab.llm.components import connected_components
 from gaitlab.llm.fingerprints import BASE, LOWER_CODES, mixed, powers, windows_of, words_of
 from gaitlab.llm.meetings import contains, dealt, keys_of, met, packed, received, table, unpacked
 from gaitlab.llm.tables import parts_for, read_table, small_or_shuffled, written
+from gaitlab.llm.words import text_slices
 
 SHINGLE_WORDS = 5
 CHUNK_BYTES = 16 << 20
+SLICE_BYTES = 1 << 20
 KEY_BYTES = 4
 TOKEN_BYTES = 5
 ORDERS = mixed(np.arange(101, 103, dtype=np.uint64))
@@ -36,13 +38,14 @@ SETS = "doc_id long, n_shingles long, set_id long, rare double, tokens binary"
 def shingle_sets(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of each text. A text of fewer words than a shingle
     has is one shingle; one without words has none."""
-    words = words_of(column, LOWER_CODES)
-    shingles = windows_of(words.hashes, SHINGLE_WORDS)
-    for low, high in zip(words.first[:-1], words.first[1:], strict=True):
-        if high - low >= SHINGLE_WORDS:
-            yield np.unique(shingles[low : high - SHINGLE_WORDS + 1])
-        else:
-            yield windows_of(words.hashes[low:high], high - low) if high > low else np.empty(0, np.uint64)
+    for part in text_slices(pa.table({"text": column}), SLICE_BYTES):
+        words = words_of(part["text"], LOWER_CODES)
+        shingles = windows_of(words.hashes, SHINGLE_WORDS)
+        for low, high in zip(words.first[:-1], words.first[1:], strict=True):
+            if high - low >= SHINGLE_WORDS:
+                yield np.unique(shingles[low : high - SHINGLE_WORDS + 1])
+            else:
+                yield windows_of(words.hashes[low:high], high - low) if high > low else np.empty(0, np.uint64)
 
 
 def _first(tokens: np.ndarray, order: np.uint64) -> np.ndarray:
